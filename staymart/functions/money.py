@@ -63,3 +63,20 @@ def money_parser(money: str):
         return PARSERS[money]
     except KeyError:
         raise ValueError(f"unknown money parse {money!r}; use 'whole' or 'exact'") from None
+
+
+def whole_money_sql(x: str) -> str:
+    """The whole-unit parse of SQL expression ``x``, written for DuckDB reference queries."""
+    t = f"trim(replace({x}, '$', ''))"
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
+            f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) "
+            f"END)")
+
+
+def exact_money_sql(x: str) -> str:
+    """The exact parse of SQL expression ``x``, written for DuckDB reference queries."""
+    t = f"trim(replace(replace({x}, '$', ''), ',', ''))"
+    return (f"(CASE WHEN regexp_full_match({t}, "
+            f"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DECIMAL(12,2)) END)")
