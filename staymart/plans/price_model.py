@@ -23,6 +23,8 @@ from staymart.sources.extracts import read_extract
 CATEGORIES = ("room_type", "property_type", "city")
 NUMBERS = ("accommodates", "bedrooms", "beds", "bathrooms", "review_scores_rating",
            "number_of_reviews", "minimum_nights", "latitude", "longitude", "superhost")
+# Category shown for a missing or blank attribute value.
+NO_CATEGORY = "(none)"
 # One listing in this many is held out from training.
 HOLDOUT_EVERY = 5
 
@@ -72,7 +74,8 @@ def suggest_prices(details: DataFrame, calendar: DataFrame) -> DataFrame:
              .when(holdout, "holdout").otherwise("train"))
     examples = examples.withColumn("split", split)
     for c in CATEGORIES:
-        examples = examples.withColumn(c, F.coalesce(F.col(c), F.lit("")))
+        blank = F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        examples = examples.withColumn(c, F.when(blank, F.lit(NO_CATEGORY)).otherwise(F.col(c)))
     model = price_pipeline().fit(examples.where(F.col("split") == "train"))
     return model.transform(examples).select("listing_id", "observed_price", "suggested_price",
                                             "split")
