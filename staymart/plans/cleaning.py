@@ -17,7 +17,7 @@ from staymart.operators import clean
 from staymart.sources import schemas
 from staymart.sources.extracts import read_extract
 
-# The listing the original notebook spot-checked; here the one with the most review activity.
+# Listing whose nightly prices are spot-checked: the one with the most review activity.
 SPOT_CHECK_LISTING = 10000017
 
 # Rows shown by a preview.
