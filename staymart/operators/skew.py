@@ -1,53 +1,83 @@
-"""Inner equi-join that splits hot keys.
-
-When one key holds a large share of one side, a plain shuffle join sends all of that key's
-rows, and all the output they produce, through one task. :func:`skew_join` finds the keys of
-the large side with more than ``rows_per_task`` rows, spreads each such key's rows over
-``ceil(rows / rows_per_task)`` salt values by a hash of the row, and copies the other side's
-rows of that key once per salt. Cold keys keep salt 0 and are joined as usual. The result is
-exactly the inner join: every pair of matching rows meets in exactly one salt.
-
-The table of hot keys holds at most ``total_rows / rows_per_task`` rows, so it is small by
-construction; it is still counted and only broadcast below ``max_broadcast_keys``, with a
-shuffle join beyond that.
+"""Inner equi-join sized by its output, splitting keys whose output is large.
+
+The star schema's joins multiply rows: a key with ``n`` rows on one side and ``m`` on the
+other yields ``n * m`` rows. Shuffle partitions sized from the inputs (as adaptive execution
+does) then produce output partitions many times larger than planned, and a key holding a
+large share of one side sends all of its output through one task.
+
+:func:`skew_join` first counts rows per key on both sides (partial aggregates, one row per
+key) and stores the per-key counts, so it knows each key's output ``n * m`` and the total:
+
+* the join runs on ``ceil(total / rows_per_task)`` partitions (at least the cluster's
+  parallelism), set explicitly on both sides so they are not coalesced back;
+* keys whose output exceeds ``rows_per_task`` are *hot*: their rows on the large side are
+  spread over ``ceil(n * m / rows_per_task)`` salts (at most ``n``) by a hash of the row, and
+  the small side's rows of the key are copied once per salt. Cold keys take a plain join.
+
+The result is exactly the inner join: every pair of matching rows meets once. The hot-key
+table holds at most ``total / rows_per_task`` rows; it is counted and only broadcast below
+``max_broadcast_keys``, with a shuffle join beyond that.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.sources.storage import read_table, write_table
+
 SALT = "_salt"
 SALTS = "_salts"
 
+# Output rows one join task should produce.
+ROWS_PER_TASK = 500_000
+# Largest hot-key table that is broadcast.
+MAX_BROADCAST_KEYS = 200_000
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """Keys of ``df`` with more than ``rows_per_task`` rows and the salt count for each."""
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).count()
-            .where(F.col("count") > rows_per_task)
-            .select(key, F.ceil(F.col("count") / F.lit(rows_per_task)).cast("int").alias(SALTS)))
 
+def key_fanout(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """Per key present on both sides: rows on the large side and output rows of the join."""
+    left = large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    right = small.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("other"))
+    return left.join(right, key).select(key, "rows",
+                                        (F.col("rows") * F.col("other")).alias("output"))
 
-def skew_join(large: DataFrame, small: DataFrame, key: str, rows_per_task: int = 1_000_000,
-              max_broadcast_keys: int = 200_000) -> DataFrame:
-    """Inner join of ``large`` and ``small`` on ``key``, splitting the hot keys of ``large``.
 
-    Both sides must share no column other than ``key``.
+def skew_join(large: DataFrame, small: DataFrame, key: str, work: str,
+              rows_per_task: int = ROWS_PER_TASK,
+              max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Inner join of ``large`` and ``small`` on ``key``, partitioned by its output size.
+
+    ``work`` is a folder for the per-key counts. Both sides must share no column other
+    than ``key``.
     """
-    salts = hot_keys(large, key, rows_per_task)
-    hot = salts.count()
+    spark = large.sparkSession
+    write_table(key_fanout(large, small, key), f"{work}/key_fanout")
+    fanout = read_table(spark, f"{work}/key_fanout")
+    stats = fanout.agg(F.sum("output").alias("total"),
+                       F.count_if(F.col("output") > rows_per_task).alias("hot")).first()
+    total, hot = stats["total"] or 0, stats["hot"]
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
     if hot == 0:
-        return large.join(small, key)
+        return large.repartition(parts, key).join(small.repartition(parts, key), key)
+
+    salts = (fanout.where(F.col("output") > rows_per_task)
+             .select(key, F.least(F.col("rows"), F.ceil(F.col("output") / rows_per_task))
+                     .cast("int").alias(SALTS)))
     table = F.broadcast(salts) if hot <= max_broadcast_keys else salts
+    tagged_large = large.join(table, key, "left")
+    tagged_small = small.join(table, key, "left")
+    is_cold = F.col(SALTS).isNull()
+    cold = (tagged_large.where(is_cold).drop(SALTS).repartition(parts, key)
+            .join(tagged_small.where(is_cold).drop(SALTS).repartition(parts, key), key))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    salted_large = (large.join(table, key, "left")
-                    .withColumn(SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
-                                .otherwise(F.pmod(row_hash, F.col(SALTS)).cast("int")))
-                    .drop(SALTS))
-    copies = F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(
-        F.sequence(F.lit(0), F.col(SALTS) - 1))
-    salted_small = (small.join(table, key, "left")
-                    .withColumn(SALT, F.explode(copies))
-                    .drop(SALTS))
-    return salted_large.join(salted_small, [key, SALT]).drop(SALT)
+    hot_large = (tagged_large.where(~is_cold)
+                 .withColumn(SALT, F.pmod(row_hash, F.col(SALTS)).cast("int")).drop(SALTS)
+                 .repartition(parts, key, SALT))
+    hot_small = (tagged_small.where(~is_cold)
+                 .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+                 .drop(SALTS).repartition(parts, key, SALT))
+    return cold.unionByName(hot_large.join(hot_small, [key, SALT]).drop(SALT))

@@ -15,7 +15,7 @@ from staymart.operators.runs import date_runs
 from staymart.operators.skew import skew_join
 
 
-def test_skew_join_equals_plain_join(spark):
+def test_skew_join_equals_plain_join(spark, scratch_dir):
     rnd = random.Random(3)
     # One hot key holds most rows of the large side; NULL keys never match.
     large = [(1, i) for i in range(300)] + [(rnd.randint(2, 20), i) for i in range(300, 400)]
@@ -26,8 +26,10 @@ def test_skew_join_equals_plain_join(spark):
     sdf = spark.createDataFrame(small, "k int, w string")
     expected = sorted((k, v, w) for k, v in large for k2, w in small
                       if k is not None and k == k2)
-    got = skew_join(ldf, sdf, "k", rows_per_task=40).select("k", "v", "w").collect()
-    assert sorted(tuple(r) for r in got) == expected
+    for rows_per_task in (40, 10**9):
+        got = skew_join(ldf, sdf, "k", f"{scratch_dir}/{rows_per_task}",
+                        rows_per_task=rows_per_task).select("k", "v", "w").collect()
+        assert sorted(tuple(r) for r in got) == expected
 
 
 def test_components_match_union_find(spark, scratch_dir):
