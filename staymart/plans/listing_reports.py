@@ -20,7 +20,9 @@ from staymart.operators.clean import clean_details
 from staymart.operators.nights import (listing_base_prices, listing_cities,
                                        neighbourhood_listing_prices)
 from staymart.operators.proximity import pairs_within
+from staymart.operators.skew import ROWS_PER_TASK, skew_join
 from staymart.sources.extracts import read_extract
+from staymart.sources.storage import job_folder
 
 # Listings ranked by top_hosts_by_listings.
 TOP_HOSTS = 20
@@ -410,17 +412,29 @@ def listings_within_radius(spark: SparkSession, root: str,
             .agg(F.min("distance_m").alias("distance_m")))
 
 
+def same_name_pairs(details: DataFrame, work: str,
+                    rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Pairs (a < b) of one host's listings sharing a name, trimmed and lower-cased.
+
+    The self-join on (host, name) goes through the output-sized join, so a host with many
+    same-named listings has its pairs produced by several tasks.
+    """
+    named = (details.where(F.col("id").isNotNull() & F.col("host_id").isNotNull()
+                           & F.col("name").isNotNull())
+             .select("id", "host_id", F.lower(F.trim("name")).alias("name")).distinct()
+             .withColumn("group", F.struct("host_id", "name")))
+    a = named.select("group", F.col("id").alias("listing_a"))
+    b = named.select("group", F.col("id").alias("listing_b"))
+    pairs = skew_join(a, b, "group", work, rows_per_task)
+    return (pairs.where(F.col("listing_a") < F.col("listing_b"))
+            .select("listing_a", "listing_b", F.col("group.host_id").alias("host_id"),
+                    F.col("group.name").alias("name")))
+
+
 def duplicate_listing_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of one host's listings sharing a normalised name."""
-    named = (_details(spark, root)
-             .where(F.col("id").isNotNull() & F.col("host_id").isNotNull()
-                    & F.col("name").isNotNull())
-             .select("id", "host_id", F.lower(F.trim("name")).alias("name")).distinct())
-    a, b = named.alias("a"), named.alias("b")
-    return (a.join(b, (F.col("a.host_id") == F.col("b.host_id"))
-                   & (F.col("a.name") == F.col("b.name")) & (F.col("a.id") < F.col("b.id")))
-            .select(F.col("a.id").alias("listing_a"), F.col("b.id").alias("listing_b"),
-                    F.col("a.host_id").alias("host_id"), F.col("a.name").alias("name")))
+    return same_name_pairs(_details(spark, root),
+                           job_folder(spark, root, "duplicate_listing_candidates"))
 
 
 def neighbourhood_review_scores(spark: SparkSession, root: str) -> DataFrame:

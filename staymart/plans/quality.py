@@ -67,24 +67,29 @@ WHERE sa.listings_values <> sb.details_values
 def quarantine_invalid_rows(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Split each extract into valid rows and quarantined rows; report the counts.
 
-    Invalid rows are written unchanged to ``<job>/quarantine/<table>`` and valid rows to
-    ``<job>/valid/<table>``; the counts are read back from the written tables.
+    Each extract is read once and written once, partitioned by validity: invalid rows land
+    unchanged in ``<job>/<table>/valid=false`` (the quarantine table) and valid rows in
+    ``<job>/<table>/valid=true``. The counts are read back from the written tables.
     """
     target = job_folder(spark, root, "quarantine_invalid_rows")
     counts = []
     for name, invalid in INVALID_WHEN.items():
         raw = read_extract(spark, root, name, fmt)
-        bad = F.expr(invalid)
-        write_table(raw.where(bad), f"{target}/quarantine/{name}")
-        write_table(raw.where(~bad), f"{target}/valid/{name}")
-        kept = read_table(spark, f"{target}/valid/{name}").groupBy().count()
-        held = read_table(spark, f"{target}/quarantine/{name}").groupBy().count()
-        counts.append(kept.select(F.lit(name).alias("table_name"), F.col("count").alias("kept"))
-                      .join(held.select(F.lit(name).alias("table_name"),
-                                        F.col("count").alias("quarantined")), "table_name"))
+        flagged = raw.withColumn("valid", ~F.coalesce(F.expr(invalid), F.lit(False)))
+        flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{target}/{name}")
+        stored = read_table(spark, f"{target}/{name}")
+        counts.append(stored.agg(F.count_if(F.col("valid")).alias("kept"),
+                                 F.count_if(~F.col("valid")).alias("quarantined"))
+                      .select(F.lit(name).alias("table_name"), "kept", "quarantined"))
     return reduce(DataFrame.unionByName, counts)
 
 
+def quarantined_rows(spark: SparkSession, root: str, table_name: str) -> DataFrame:
+    """The rows of one extract that quarantine_invalid_rows set aside, unchanged."""
+    target = job_folder(spark, root, "quarantine_invalid_rows")
+    return spark.read.parquet(f"{target}/{table_name}/valid=false")
+
+
 def profile_extract(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values for every column of one table.
 

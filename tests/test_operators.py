@@ -13,6 +13,7 @@ from staymart.operators.components import connected_components
 from staymart.operators.proximity import pairs_within
 from staymart.operators.runs import date_runs
 from staymart.operators.skew import skew_join
+from staymart.plans.listing_reports import same_name_pairs
 
 
 def test_skew_join_equals_plain_join(spark, scratch_dir):
@@ -104,3 +105,18 @@ def test_list_text_parsing(spark):
     assert row["w"] == ["great", "stay", "très", "bien", "素晴らしい", "ok", "ok"]
     none = spark.createDataFrame([("None",)], "v string").select(verification_items("v")).first()[0]
     assert none == []
+
+
+def test_same_name_pairs_match_brute_force(spark, scratch_dir):
+    # One host owns many listings with one name; other rows vary case, blanks and NULLs.
+    rows = [(i, 20000011, "Studio Centre") for i in range(1, 41)]
+    rows += [(41, 20000011, " studio centre "), (42, 5, "Loft"), (43, 5, "LOFT"), (44, 6, "Loft"),
+             (45, 5, None), (None, 5, "Loft"), (42, 5, "Loft")]
+    df = spark.createDataFrame(rows, "id long, host_id long, name string")
+    norm = {(i, h, n.strip().lower()) for i, h, n in rows if None not in (i, h, n)}
+    expected = {(a, b, h, n) for a, h, n in norm for b, h2, n2 in norm
+                if h == h2 and n == n2 and a < b}
+    for rows_per_task in (50, 10**9):
+        got = same_name_pairs(df, f"{scratch_dir}/{rows_per_task}", rows_per_task).collect()
+        assert sorted(tuple(r) for r in got) == sorted(expected)
+        assert len(got) == len(expected)
