@@ -89,11 +89,16 @@ def changed_listings(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.where(differs).select("listing_id").distinct()
 
 
-def _clean_inputs(spark: SparkSession, root: str, fmt: str) -> dict[str, DataFrame]:
-    return {"calendar": clean_calendar(read_extract(spark, root, "calendar", fmt)),
-            "listings": clean_listings(read_extract(spark, root, "listings", fmt)),
-            "details": clean_details(read_extract(spark, root, "listings_details", fmt)),
-            "reviews": clean_reviews_details(read_extract(spark, root, "reviews_details", fmt))}
+def _clean_inputs(spark: SparkSession, root: str, fmt: str, stage: str) -> dict[str, DataFrame]:
+    """Cleaned inputs, each written once under ``stage`` and read back from there."""
+    cleaned = {"calendar": clean_calendar(read_extract(spark, root, "calendar", fmt)),
+               "listings": clean_listings(read_extract(spark, root, "listings", fmt)),
+               "details": clean_details(read_extract(spark, root, "listings_details", fmt)),
+               "reviews": clean_reviews_details(read_extract(spark, root, "reviews_details",
+                                                             fmt))}
+    for name, df in cleaned.items():
+        write_table(df, f"{stage}/{name}")
+    return {name: read_table(spark, f"{stage}/{name}") for name in cleaned}
 
 
 def publish_full(spark: SparkSession, root: str, namespace: str, review_key: str = "id",
@@ -101,10 +106,10 @@ def publish_full(spark: SparkSession, root: str, namespace: str, review_key: str
     """Build the whole star schema as the next version, with its fingerprints."""
     version, _ = current_version(spark, namespace)
     path = f"{namespace}/v{version + 1}"
-    star.publish_star(spark, root, path, review_key=review_key, fmt=fmt)
-    inputs = _clean_inputs(spark, root, fmt)
-    write_table(listing_fingerprints(inputs["calendar"], inputs["listings"], inputs["details"],
-                                     inputs["reviews"]), f"{path}/{FINGERPRINT}")
+    built = star.publish_star(spark, root, path, review_key=review_key, fmt=fmt)
+    write_table(listing_fingerprints(built["clean_calendar"], built["clean_listings"],
+                                     built["clean_listings_details"],
+                                     built["clean_reviews_details"]), f"{path}/{FINGERPRINT}")
     _record(spark, namespace, version + 1, path)
     return version + 1
 
@@ -125,7 +130,7 @@ def refresh_incrementally(spark: SparkSession, root: str, namespace: str,
         return _summary(tables, tables, version)
 
     path = f"{namespace}/v{version + 1}"
-    inputs = _clean_inputs(spark, root, fmt)
+    inputs = _clean_inputs(spark, root, fmt, f"{path}/staging/clean")
     fingerprints = listing_fingerprints(inputs["calendar"], inputs["listings"],
                                         inputs["details"], inputs["reviews"])
     write_table(fingerprints, f"{path}/{FINGERPRINT}")

@@ -3,7 +3,8 @@
 Each listing is one example: its attributes folded from the details extract (largest numeric
 value, smallest text value, city trimmed and lower-cased) and, as label, the mean of its
 priced calendar nights. A Spark ML pipeline imputes missing numbers, one-hot encodes room
-type, property type and city, and fits gradient-boosted trees. Listings are split by a hash
+type, property type and city, and fits a random forest (trees grow in parallel, in one
+pass over the data per tree level). Listings are split by a hash
 of their id, so the split is the same on every run and every cluster; a fifth is held out to
 measure accuracy. Every listing is scored, including those without calendar prices.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def listing_labels(calendar: DataFrame) -> DataFrame:
 
 
 def price_pipeline() -> Pipeline:
-    """Imputation, encoding and gradient-boosted trees over the listing attributes."""
+    """Imputation, encoding and a random forest over the listing attributes."""
     imputed = [f"{c}_filled" for c in NUMBERS]
     stages = [Imputer(inputCols=list(NUMBERS), outputCols=imputed, strategy="median")]
     stages += [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
@@ -57,9 +58,9 @@ def price_pipeline() -> Pipeline:
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=imputed + [f"{c}_onehot" for c in CATEGORIES],
                                   outputCol="features", handleInvalid="keep"))
-    stages.append(GBTRegressor(featuresCol="features", labelCol="observed_price",
-                               predictionCol="suggested_price", maxIter=40, maxDepth=5,
-                               seed=7))
+    stages.append(RandomForestRegressor(featuresCol="features", labelCol="observed_price",
+                                        predictionCol="suggested_price", numTrees=60,
+                                        maxDepth=8, seed=7))
     return Pipeline(stages=stages)
 
 
