@@ -133,3 +133,11 @@ def test_rerun_replaces_tables(spark, built, tmp_path):
     first = star.table_counts(star.publish_star(spark, root, target)).collect()
     second = star.table_counts(star.publish_star(spark, root, target)).collect()
     assert sorted(first) == sorted(second)
+
+
+def test_sql_over_views_equals_dataframe_fact(spark, built):
+    for tables in built:
+        via_sql = star.fact_rows_sql(spark, tables)
+        assert via_sql.columns == star.FACT
+        assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(
+            map(tuple, tables["fact_table"].collect()), key=str)
