@@ -31,9 +31,8 @@ from staymart.operators.clean import (clean_calendar, clean_details, clean_listi
                                       clean_reviews_details)
 from staymart.plans import star
 from staymart.sources.extracts import read_extract
-from staymart.sources.storage import read_table, write_table
+from staymart.sources.storage import latest_version, read_table, record_version, write_table
 
-VERSIONS_SCHEMA = "version int, path string"
 FINGERPRINT = "fingerprints"
 
 # Surrogate key column of each keyed dimension.
@@ -41,24 +40,9 @@ KEYS = {"dimCalendar": "calendar_id", "dimReviews": "review_id", "dimListing": "
         "dimRoom": "room_id", "dimLocation": "location_id"}
 
 
-def _versions(spark: SparkSession, namespace: str) -> DataFrame:
-    try:
-        return spark.read.schema(VERSIONS_SCHEMA).parquet(f"{namespace}/versions")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], VERSIONS_SCHEMA)
-        raise
-
-
 def current_version(spark: SparkSession, namespace: str) -> tuple[int, str | None]:
     """The newest complete version of the star schema and its folder (0, None if none)."""
-    latest = _versions(spark, namespace).orderBy(F.col("version").desc()).limit(1).collect()
-    return (latest[0]["version"], latest[0]["path"]) if latest else (0, None)
-
-
-def _record(spark: SparkSession, namespace: str, version: int, path: str) -> None:
-    spark.createDataFrame([(version, path)], VERSIONS_SCHEMA).write.mode("append").parquet(
-        f"{namespace}/versions")
+    return latest_version(spark, namespace)
 
 
 def _row_digest(df: DataFrame, key: str, source: str) -> DataFrame:
@@ -110,7 +94,7 @@ def publish_full(spark: SparkSession, root: str, namespace: str, review_key: str
     write_table(listing_fingerprints(built["clean_calendar"], built["clean_listings"],
                                      built["clean_listings_details"],
                                      built["clean_reviews_details"]), f"{path}/{FINGERPRINT}")
-    _record(spark, namespace, version + 1, path)
+    record_version(spark, namespace, version + 1, path)
     return version + 1
 
 
@@ -182,7 +166,7 @@ def refresh_incrementally(spark: SparkSession, root: str, namespace: str,
                  .select(*old["fact_table"].columns))
     write_table(kept_fact.unionByName(fresh["fact_table"]), f"{path}/fact_table")
     merged["fact_table"] = read_table(spark, f"{path}/fact_table")
-    _record(spark, namespace, version + 1, path)
+    record_version(spark, namespace, version + 1, path)
     return _summary(merged, fresh, version + 1)
 
 

@@ -14,6 +14,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,3 +61,39 @@ def cut_lineage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return read_table(spark, path)
+
+
+VERSIONS_SCHEMA = "version int, path string"
+
+
+def _versions(spark: SparkSession, table: str) -> DataFrame:
+    try:
+        return spark.read.schema(VERSIONS_SCHEMA).parquet(f"{table}/versions")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], VERSIONS_SCHEMA)
+        raise
+
+
+def latest_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """Newest complete version of a versioned table and its folder (0 and None if none).
+
+    A versioned table is a folder of complete versions ``<table>/v<N>`` plus a small log
+    ``<table>/versions``. A version is listed only after it is fully written, so readers see
+    either the old or the new version, never a partial one, and a failed update leaves the
+    previous version current.
+    """
+    latest = (_versions(spark, table).orderBy(F.col("version").desc()).limit(1).collect())
+    return (latest[0]["version"], latest[0]["path"]) if latest else (0, None)
+
+
+def next_version_path(spark: SparkSession, table: str) -> tuple[int, str]:
+    """Number and folder for the next version of a versioned table."""
+    version, _ = latest_version(spark, table)
+    return version + 1, f"{table}/v{version + 1}"
+
+
+def record_version(spark: SparkSession, table: str, version: int, path: str) -> None:
+    """List a fully written version as the newest one."""
+    spark.createDataFrame([(version, path)], VERSIONS_SCHEMA).write.mode("append").parquet(
+        f"{table}/versions")

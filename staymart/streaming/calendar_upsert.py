@@ -2,9 +2,12 @@
 
 The stream appends every incoming row with a non-NULL key to a change log, stamped with the
 micro-batch time (recorded in the checkpoint, so a retried batch gets the same stamp). The
-current table keeps, per (listing_id, date), the row of the latest batch; rows of one key in
-the same batch are ordered by their values so the choice is deterministic. Compaction of the
-log into the current table is one distributed aggregate and is rewritten after each run.
+current table is a versioned snapshot that keeps, per (listing_id, date), the row of the
+latest batch, and remembers the latest batch time it has absorbed. Each run merges only the
+log rows stamped after that time: their latest row per key replaces the key's current row
+and new keys are inserted. Rows of one key in the same batch are ordered by their values, so
+the choice is deterministic. The log scan skips older files by their batch-time statistics,
+so a run's cost follows the new changes and the number of keys, not the whole history.
 """
 
 from __future__ import annotations
@@ -13,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.sources import schemas
-from staymart.sources.storage import job_folder, read_table, write_table
+from staymart.sources.storage import (job_folder, latest_version, read_table, record_version,
+                                      write_table)
 from staymart.streaming.arrivals import run_to_table
 
-CHANGES_SCHEMA = "listing_id bigint, date date, available string, price string, batch_time timestamp"
+CHANGES_SCHEMA = ("listing_id bigint, date date, available string, price string, "
+                  "batch_time timestamp")
+KEY = ["listing_id", "date"]
 
 
 def stream_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -32,19 +38,43 @@ def calendar_changes(calendar: DataFrame) -> DataFrame:
             .withColumn("batch_time", F.current_timestamp()))
 
 
-def current_calendar(changes: DataFrame) -> DataFrame:
+def latest_per_night(changes: DataFrame) -> DataFrame:
     """One row per (listing_id, date): the latest batch's row, ties broken by value."""
-    latest = F.max_by(F.struct("available", "price"),
+    latest = F.max_by(F.struct("available", "price", "batch_time"),
                       F.struct("batch_time", "available", "price"))
-    return (changes.groupBy("listing_id", "date").agg(latest.alias("row"))
-            .select("listing_id", "date", "row.available", "row.price"))
+    return (changes.groupBy(*KEY).agg(latest.alias("row"))
+            .select(*KEY, "row.available", "row.price", "row.batch_time"))
+
+
+def merge_changes(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
+    """Merge change-log rows newer than the current version into a new version; return it."""
+    version, path = latest_version(spark, table)
+    if path is None:
+        current = spark.createDataFrame([], CHANGES_SCHEMA)
+        fresh = changes
+    else:
+        current = read_table(spark, path)
+        absorbed = current.agg(F.max("batch_time")).first()[0]
+        # Once a version exists, log rows without a batch time were absorbed by it.
+        if absorbed is None:
+            fresh = changes.where(F.lit(False))
+        else:
+            fresh = changes.where(F.col("batch_time") > absorbed)
+    if fresh.isEmpty():
+        return current
+    updates = latest_per_night(fresh)
+    merged = current.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
+    new_path = f"{table}/v{version + 1}"
+    write_table(merged, new_path)
+    record_version(spark, table, version + 1, new_path)
+    return read_table(spark, new_path)
 
 
 def calendar_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the calendar stream under ``root`` into a keyed table; return the table."""
-    folder = job_folder(spark, root, "calendar_stream_upsert")
+    folder = job_folder(spark, root, "calendar_upserts")
     run_to_table(calendar_changes(stream_calendar(spark, root)), f"{folder}/changes",
                  f"{folder}/checkpoint")
     changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{folder}/changes")
-    write_table(current_calendar(changes), f"{folder}/current")
-    return read_table(spark, f"{folder}/current")
+    current = merge_changes(spark, f"{folder}/current", changes)
+    return current.select(*KEY, "available", "price")

@@ -16,26 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.sources import schemas
-from staymart.sources.storage import job_folder, write_table
+from staymart.sources.storage import job_folder, latest_version, record_version, write_table
 from staymart.sources.extracts import read_extract
 
-VERSIONS_SCHEMA = "version int, path string"
 COLUMNS = ("id", "listing_id", "date", "reviewer_id", "reviewer_name", "comments")
 
 
-def _versions(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return spark.read.schema(VERSIONS_SCHEMA).parquet(f"{store}/versions")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], VERSIONS_SCHEMA)
-        raise
-
-
 def current_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
     """The newest complete version number and its folder (0 and None when empty)."""
-    latest = _versions(spark, store).orderBy(F.col("version").desc()).limit(1).collect()
-    return (latest[0]["version"], latest[0]["path"]) if latest else (0, None)
+    return latest_version(spark, store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -63,8 +52,7 @@ def merge_reviews(spark: SparkSession, store: str, delivery: DataFrame) -> DataF
     merged = current.join(incoming.select("id"), "id", "left_anti").unionByName(incoming)
     path = f"{store}/v{version + 1}"
     write_table(merged, path)
-    spark.createDataFrame([(version + 1, path)], VERSIONS_SCHEMA).write.mode("append").parquet(
-        f"{store}/versions")
+    record_version(spark, store, version + 1, path)
     return spark.read.parquet(path).select(*COLUMNS)
 
 

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.sources import schemas
-from staymart.sources.storage import job_folder, read_table, write_table
+from staymart.sources.storage import (job_folder, latest_version, read_table, record_version,
+                                      write_table)
 from staymart.streaming.arrivals import run_to_table
 
-MONTHLY_KEYS_SCHEMA = "listing_id bigint, year int, month int, id bigint"
+MONTHLY_KEYS_SCHEMA = ("listing_id bigint, year int, month int, id bigint, "
+                       "batch_time timestamp")
+COUNTS_SCHEMA = "listing_id bigint, year int, month int, reviews bigint, batch_time timestamp"
+MONTH = ["listing_id", "year", "month"]
 
 REVIEWS_MONTHLY_COUNTS_SQL = """
 SELECT listing_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
@@ -37,12 +41,48 @@ def first_per_review(reviews: DataFrame) -> DataFrame:
 
 
 def monthly_review_keys(reviews: DataFrame) -> DataFrame:
-    """Each (listing, year, month, review id) once, whatever the delivery order or lateness."""
+    """Each (listing, year, month, review id) once, whatever the delivery order or lateness,
+    stamped with the time of the micro-batch that first saw it."""
     return (reviews.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull()
                           & F.col("id").isNotNull())
             .select("listing_id", F.year("date").alias("year"), F.month("date").alias("month"),
                     "id")
-            .dropDuplicates(["listing_id", "year", "month", "id"]))
+            .dropDuplicates(["listing_id", "year", "month", "id"])
+            .withColumn("batch_time", F.current_timestamp()))
+
+
+def merge_counts(spark: SparkSession, table: str, keys: DataFrame) -> DataFrame:
+    """Add the key-log rows newer than the current counts to them, as a new version.
+
+    Each logged key is a review counted for the first time, so new counts are the old counts
+    plus the per-month counts of the new keys; older log files are skipped by their
+    batch-time statistics.
+    """
+    version, path = latest_version(spark, table)
+    if path is None:
+        current = spark.createDataFrame([], COUNTS_SCHEMA)
+        fresh = keys
+    else:
+        current = read_table(spark, path)
+        absorbed = current.agg(F.max("batch_time")).first()[0]
+        # Once a version exists, log rows without a batch time were absorbed by it.
+        if absorbed is None:
+            fresh = keys.where(F.lit(False))
+        else:
+            fresh = keys.where(F.col("batch_time") > absorbed)
+    if fresh.isEmpty():
+        return current
+    added = fresh.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("added"),
+                                      F.max("batch_time").alias("added_time"))
+    merged = (current.join(added, MONTH, "full_outer")
+              .select(*MONTH,
+                      (F.coalesce("reviews", F.lit(0)) + F.coalesce("added", F.lit(0)))
+                      .alias("reviews"),
+                      F.greatest("batch_time", "added_time").alias("batch_time")))
+    new_path = f"{table}/v{version + 1}"
+    write_table(merged, new_path)
+    record_version(spark, table, version + 1, new_path)
+    return read_table(spark, new_path)
 
 
 def reviews_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -57,14 +97,12 @@ def reviews_stream_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream review rows and maintain distinct review counts per listing and month.
 
     The stream appends each (listing, month, review id) once to a key log, so repeats and
-    late rows of any age never count twice; the counts table is then rewritten from the log
-    by one distributed aggregate and returned.
+    late rows of any age never count twice; each run then adds the newly logged keys to the
+    versioned counts table and returns it.
     """
-    folder = job_folder(spark, root, "reviews_stream_monthly_counts")
+    folder = job_folder(spark, root, "review_monthly_counts")
     run_to_table(monthly_review_keys(stream_reviews(spark, root)), f"{folder}/keys",
                  f"{folder}/checkpoint")
     keys = spark.read.schema(MONTHLY_KEYS_SCHEMA).parquet(f"{folder}/keys")
-    counts = (keys.groupBy("listing_id", "year", "month")
-              .agg(F.count(F.lit(1)).alias("reviews")))
-    write_table(counts, f"{folder}/monthly_counts")
-    return read_table(spark, f"{folder}/monthly_counts")
+    counts = merge_counts(spark, f"{folder}/monthly_counts", keys)
+    return counts.select(*MONTH, "reviews")

@@ -76,8 +76,11 @@ def test_review_streams_count_each_review_once(spark, scratch_dir):
     passed = reviews.reviews_stream_dedup(spark, scratch_dir)
     counts = reviews.reviews_stream_monthly_counts(spark, scratch_dir)
     assert sorted(r["id"] for r in passed.collect()) == [10, 11, 12, 13]
-    assert sorted(tuple(r) for r in counts.collect()) == [(1, 2024, 1, 1), (1, 2025, 1, 1),
-                                                         (1, 2025, 2, 1)]
+    expected = [(1, 2024, 1, 1), (1, 2025, 1, 1), (1, 2025, 2, 1)]
+    assert sorted(tuple(r) for r in counts.collect()) == expected
+    # A run with nothing new leaves the counts as they are.
+    again = reviews.reviews_stream_monthly_counts(spark, scratch_dir)
+    assert sorted(tuple(r) for r in again.collect()) == expected
 
 
 def test_calendar_upsert_replaces_nights(spark, scratch_dir):
@@ -88,8 +91,10 @@ def test_calendar_upsert_replaces_nights(spark, scratch_dir):
     calendar_upsert.calendar_stream_upsert(spark, scratch_dir)
     deliver(scratch_dir, "calendar_2.parquet", [(1, d, "f", "$70.00")], CALENDAR_TYPES)
     current = calendar_upsert.calendar_stream_upsert(spark, scratch_dir)
-    assert sorted(tuple(r) for r in current.collect()) == [
-        (1, d, "f", "$70.00"), (1, d + dt.timedelta(1), "t", "$50.00")]
+    expected = [(1, d, "f", "$70.00"), (1, d + dt.timedelta(1), "t", "$50.00")]
+    assert sorted(tuple(r) for r in current.collect()) == expected
+    again = calendar_upsert.calendar_stream_upsert(spark, scratch_dir)
+    assert sorted(tuple(r) for r in again.collect()) == expected
 
 
 def test_review_store_merge_is_idempotent_and_replaces(spark, scratch_dir):
