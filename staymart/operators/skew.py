@@ -9,7 +9,8 @@ large share of one side sends all of its output through one task.
 key) and stores the per-key counts, so it knows each key's output ``n * m`` and the total:
 
 * the join runs on ``ceil(total / rows_per_task)`` partitions (at least the cluster's
-  parallelism), set explicitly on both sides so they are not coalesced back;
+  parallelism, at most ``max_partitions``), set explicitly on both sides so they are not
+  coalesced back;
 * keys whose output exceeds ``rows_per_task`` are *hot*: their rows on the large side are
   spread over ``ceil(n * m / rows_per_task)`` salts (at most ``n``) by a hash of the row, and
   the small side's rows of the key are copied once per salt. Cold keys take a plain join.
@@ -35,6 +36,8 @@ SALTS = "_salts"
 ROWS_PER_TASK = 500_000
 # Largest hot-key table that is broadcast.
 MAX_BROADCAST_KEYS = 200_000
+# Most shuffle partitions one join asks for; beyond it each task takes more output rows.
+MAX_PARTITIONS = 50_000
 
 
 def key_fanout(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
@@ -48,7 +51,8 @@ def key_fanout(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
 
 def skew_join(large: DataFrame, small: DataFrame, key: str, work: str,
               rows_per_task: int = ROWS_PER_TASK,
-              max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+              max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+              max_partitions: int = MAX_PARTITIONS) -> DataFrame:
     """Inner join of ``large`` and ``small`` on ``key``, partitioned by its output size.
 
     ``work`` is a folder for the per-key counts. Both sides must share no column other
@@ -60,7 +64,8 @@ def skew_join(large: DataFrame, small: DataFrame, key: str, work: str,
     stats = fanout.agg(F.sum("output").alias("total"),
                        F.count_if(F.col("output") > rows_per_task).alias("hot")).first()
     total, hot = stats["total"] or 0, stats["hot"]
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+    parts = min(max_partitions,
+                max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task)))
     if hot == 0:
         return large.repartition(parts, key).join(small.repartition(parts, key), key)
 
