@@ -141,3 +141,18 @@ def test_sql_over_views_equals_dataframe_fact(spark, built):
         assert via_sql.columns == star.FACT
         assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(
             map(tuple, tables["fact_table"].collect()), key=str)
+
+
+def test_second_publish_replaces_the_first(spark, tmp_path):
+    target = str(tmp_path / "tables")
+    first = write_extracts(spark, str(tmp_path / "first"), TABLES)
+    star.publish_star(spark, first, target, review_key="listing_id")
+    smaller = {name: [r for r in rows if r.get("listing_id", r.get("id")) == 1]
+               for name, rows in TABLES.items()}
+    second = write_extracts(spark, str(tmp_path / "second"), smaller)
+    tables = star.publish_star(spark, second, target, review_key="listing_id")
+    for name in star.TABLES:
+        key = "fact_id" if name == "fact_table" else "listing_id"
+        ids = {r[key] for r in spark.read.parquet(f"{target}/{name}").select(key).collect()}
+        assert ids <= {1}, name
+    assert tables["fact_table"].count() == 6
