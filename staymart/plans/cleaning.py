@@ -39,6 +39,11 @@ FROM calendar
 
 CLEAN_LISTINGS_SQL = "SELECT DISTINCT * FROM listings"
 
+CLEAN_LISTINGS_DETAILS_SQL = f"""
+SELECT * REPLACE ({", ".join(f"{whole_money_sql(c)} AS {c}" for c in schemas.DETAILS_MONEY)})
+FROM (SELECT DISTINCT * EXCLUDE ({", ".join(schemas.DETAILS_DROPPED)}) FROM listings_details) d
+"""
+
 CLEAN_REVIEWS_SQL = "SELECT DISTINCT * FROM reviews"
 
 CLEAN_REVIEWS_DETAILS_SQL = "SELECT DISTINCT * FROM reviews_details"
@@ -101,6 +106,11 @@ def clean_listings(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_listings(read_extract(spark, root, "listings"))
 
 
+def clean_listings_details(spark: SparkSession, root: str) -> DataFrame:
+    """The wide listing extract narrowed to 81 columns, repeats removed, money parsed."""
+    return clean.clean_details(read_extract(spark, root, "listings_details"), "whole")
+
+
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     """One row per listing and day with reviews."""
     return clean.clean_reviews(read_extract(spark, root, "reviews"))
