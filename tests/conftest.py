@@ -79,3 +79,19 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
     want = as_multiset(con.execute(sql).fetchall())
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     assert got == want
+
+
+def assert_same_multiset_in_duckdb(spark_df, con, sql: str, folder: str) -> None:
+    """The Spark result equals the SQL result as a multiset, compared inside DuckDB.
+
+    For results too large to collect: the Spark rows are written to Parquet under
+    ``folder`` and both differences (EXCEPT ALL) must be empty.
+    """
+    spark_df.write.mode("overwrite").parquet(folder)
+    got = f"SELECT * FROM read_parquet('{folder}/*.parquet')"
+    sizes = con.execute(f"SELECT (SELECT count(*) FROM ({got})), "
+                        f"(SELECT count(*) FROM ({sql}))").fetchone()
+    assert sizes[0] == sizes[1], f"{sizes[0]} rows from Spark, {sizes[1]} from SQL"
+    extra = con.execute(f"SELECT count(*) FROM (({got}) EXCEPT ALL ({sql}))").fetchone()[0]
+    missing = con.execute(f"SELECT count(*) FROM (({sql}) EXCEPT ALL ({got}))").fetchone()[0]
+    assert (extra, missing) == (0, 0)
