@@ -63,18 +63,23 @@ def cut_lineage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-VERSIONS_SCHEMA = "version int, path string"
-
-
-def _versions(spark: SparkSession, table: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path`` under ``schema``, or no rows when nothing is there yet."""
     try:
-        return spark.read.schema(VERSIONS_SCHEMA).parquet(f"{table}/versions")
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], VERSIONS_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
+VERSIONS_SCHEMA = "version int, path string"
+
+
+def _versions(spark: SparkSession, table: str) -> DataFrame:
+    return read_or_empty(spark, f"{table}/versions", VERSIONS_SCHEMA)
+
+
 def latest_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
     """Newest complete version of a versioned table and its folder (0 and None if none).
 
