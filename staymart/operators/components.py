@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.sources.storage import read_table, write_table
+from staymart.sources.storage import cut_lineage
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, left: str, right: str,
@@ -26,12 +26,10 @@ def connected_components(spark: SparkSession, edges: DataFrame, left: str, right
     """Label each left node with the smallest left node of its component: left, component."""
     pairs = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
              .select(left, right).distinct())
-    write_table(pairs, f"{work}/edges")
-    pairs = read_table(spark, f"{work}/edges")
+    pairs = cut_lineage(spark, pairs, f"{work}/edges")
 
     labels = pairs.select(left).distinct().withColumn("component", F.col(left))
-    write_table(labels, f"{work}/labels_0")
-    labels = read_table(spark, f"{work}/labels_0")
+    labels = cut_lineage(spark, labels, f"{work}/labels_0")
 
     for rnd in range(1, max_rounds + 1):
         right_min = (pairs.join(labels, left).groupBy(right)
@@ -43,9 +41,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, left: str, right
         jumped = (left_min.join(pointed, "component", "left")
                   .select(left, F.least("component", F.coalesce("via", "component"))
                           .alias("component")))
-        path = f"{work}/labels_{rnd}"
-        write_table(jumped, path)
-        updated = read_table(spark, path)
+        updated = cut_lineage(spark, jumped, f"{work}/labels_{rnd}")
         changed = (updated.alias("n").join(labels.alias("o"), left)
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
         labels = updated

@@ -27,7 +27,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.sources.storage import read_table, write_table
+from staymart.sources.storage import cut_lineage
 
 SALT = "_salt"
 SALTS = "_salts"
@@ -59,8 +59,7 @@ def skew_join(large: DataFrame, small: DataFrame, key: str, work: str,
     than ``key``.
     """
     spark = large.sparkSession
-    write_table(key_fanout(large, small, key), f"{work}/key_fanout")
-    fanout = read_table(spark, f"{work}/key_fanout")
+    fanout = cut_lineage(spark, key_fanout(large, small, key), f"{work}/key_fanout")
     stats = fanout.agg(F.sum("output").alias("total"),
                        F.count_if(F.col("output") > rows_per_task).alias("hot")).first()
     total, hot = stats["total"] or 0, stats["hot"]

@@ -92,12 +92,6 @@ def latest_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
     return (latest[0]["version"], latest[0]["path"]) if latest else (0, None)
 
 
-def next_version_path(spark: SparkSession, table: str) -> tuple[int, str]:
-    """Number and folder for the next version of a versioned table."""
-    version, _ = latest_version(spark, table)
-    return version + 1, f"{table}/v{version + 1}"
-
-
 def record_version(spark: SparkSession, table: str, version: int, path: str) -> None:
     """List a fully written version as the newest one."""
     spark.createDataFrame([(version, path)], VERSIONS_SCHEMA).write.mode("append").parquet(
