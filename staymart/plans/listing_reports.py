@@ -70,9 +70,10 @@ FROM ({NEIGHBOURHOOD_PRICES_SQL}) np
 
 HOST_PORTFOLIO_SQL = """
 WITH r AS (SELECT * FROM listings_details WHERE id IS NOT NULL AND host_id IS NOT NULL),
-l AS (SELECT host_id, id, max(accommodates) AS cap,
+cap AS (SELECT id, max(accommodates) AS cap FROM r GROUP BY id),
+l AS (SELECT host_id, r.id, any_value(cap.cap) AS cap,
              bool_or(coalesce(lower(trim(host_is_superhost)) = 't', false)) AS sh
-      FROM r GROUP BY host_id, id),
+      FROM r JOIN cap ON r.id = cap.id GROUP BY host_id, r.id),
 h AS (SELECT host_id, count(*) AS listings, CAST(sum(coalesce(cap, 0)) AS BIGINT) AS capacity,
              bool_or(sh) AS superhost FROM l GROUP BY host_id),
 c AS (SELECT host_id, count(DISTINCT lower(trim(city))) AS cities FROM r GROUP BY host_id)
@@ -266,11 +267,17 @@ def listing_price_rank_in_neighbourhood(spark: SparkSession, root: str) -> DataF
 
 
 def host_portfolio(spark: SparkSession, root: str) -> DataFrame:
-    """Per host: listings, total guest capacity, cities covered and superhost status."""
+    """Per host: listings, total guest capacity, cities covered and superhost status.
+
+    A listing's capacity is its largest accommodates over all its rows; a listing shown under
+    two hosts counts for both.
+    """
     rows = _details(spark, root).where(F.col("id").isNotNull() & F.col("host_id").isNotNull())
-    per_listing = rows.groupBy("host_id", "id").agg(
-        F.max("accommodates").alias("capacity"),
-        F.max(F.coalesce(norm_flag("host_is_superhost") == "t", F.lit(False))).alias("superhost"))
+    capacity = rows.groupBy("id").agg(F.max("accommodates").alias("capacity"))
+    per_listing = (rows.groupBy("host_id", "id")
+                   .agg(F.max(F.coalesce(norm_flag("host_is_superhost") == "t", F.lit(False)))
+                        .alias("superhost"))
+                   .join(capacity, "id"))
     per_host = per_listing.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("listings"),
         F.sum(F.coalesce("capacity", F.lit(0))).cast("bigint").alias("capacity"),
