@@ -13,6 +13,7 @@ Layout:
                graph components, proximity pairs, skew-aware joins
     plans      jobs of (spark, root): the star schema and the reports
     streaming  notice, review and calendar streams with checkpointed state
+    settings   session settings the jobs are designed for on large clusters
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["sources", "functions", "operators", "plans", "streaming", "settings"]

@@ -37,3 +37,10 @@ def test_share_totals_are_scalar_subqueries(spark, capsys):
     plan = plan_text(listing_reports.amenity_frequency(spark, data_dir("sf0.01")), capsys)
     assert "Subquery" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_recommended_settings_are_valid_for_a_session():
+    from staymart import settings
+    conf = settings.recommended(shuffle_partitions=64)
+    assert conf["spark.sql.shuffle.partitions"] == "64"
+    assert all(key.startswith("spark.") for key in conf)
