@@ -29,7 +29,7 @@ DIALECTS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",",
-             dialect: str = "lines") -> DataFrame:
+             dialect: str = "rfc4180") -> DataFrame:
     """Read headered delimited text under a declared layout.
 
     Fields bind by position; a value that does not parse as its declared type becomes NULL
@@ -65,7 +65,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", dialect: str = "rfc4180"
 
 
 def read_extract(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-                 dialect: str = "lines") -> DataFrame:
+                 dialect: str = "rfc4180") -> DataFrame:
     """Load one raw extract with its declared column order and types.
 
     ``fmt`` is ``parquet`` (columns matched by name, then put in declared order) or ``csv``

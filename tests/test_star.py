@@ -156,3 +156,25 @@ def test_second_publish_replaces_the_first(spark, tmp_path):
         ids = {r[key] for r in spark.read.parquet(f"{target}/{name}").select(key).collect()}
         assert ids <= {1}, name
     assert tables["fact_table"].count() == 6
+
+
+def test_publish_from_csv_extracts_matches_parquet(spark, tmp_path):
+    from staymart.sources.extracts import read_extract, write_csv
+    tables = {k: list(v) for k, v in TABLES.items()}
+    # A made-up review text with a quoted newline and inner quotes.
+    tables["reviews_details"] = tables["reviews_details"] + [
+        dict(review(3, 33), comments='Lovely "loft",\nwould stay again.')]
+    parquet_root = write_extracts(spark, str(tmp_path / "parquet"), tables)
+    csv_root = str(tmp_path / "csv")
+    for name in ("calendar", "listings", "listings_details", "neighbourhoods", "reviews",
+                 "reviews_details"):
+        write_csv(read_extract(spark, parquet_root, name).repartition(2),
+                  f"{csv_root}/{name}.csv")
+    from_parquet = star.publish_star(spark, parquet_root, str(tmp_path / "a"),
+                                     review_key="listing_id")
+    from_csv = star.publish_star(spark, csv_root, str(tmp_path / "b"), review_key="listing_id",
+                                 fmt="csv")
+    assert sorted(star.table_counts(from_csv).collect()) == sorted(
+        star.table_counts(from_parquet).collect())
+    comments = {r["comments"] for r in from_csv["dimReviews"].collect()}
+    assert 'Lovely "loft",\nwould stay again.' in comments
