@@ -107,7 +107,7 @@ def test_surrogate_keys_unique(built):
     assert listing_keys.where("n > 1").count() == 0
 
 
-def test_output_contract(built):
+def test_output_columns_and_types(built):
     as_written, _ = built
     fact = as_written["fact_table"]
     assert fact.columns == star.FACT
