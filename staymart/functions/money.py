@@ -22,10 +22,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of text accepted by the whole-unit parse: optional sign, digits, optional point.
-WHOLE_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# \z anchors at the very end; $ would also accept a trailing newline.
+WHOLE_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # Shape of text accepted by the exact parse: a decimal number with an optional exponent.
-EXACT_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+EXACT_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 EXACT_TYPE = "decimal(12,2)"
 

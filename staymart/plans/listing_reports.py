@@ -369,7 +369,7 @@ def unlicensed_listings(spark: SparkSession, root: str) -> DataFrame:
 def host_response_profile(spark: SparkSession, root: str) -> DataFrame:
     """Hosts per response-time category and their mean response rate."""
     rate_text = F.trim("host_response_rate")
-    rate = F.when(rate_text.rlike(r"^[0-9]+%$"),
+    rate = F.when(rate_text.rlike(r"^[0-9]+%\z"),
                   F.regexp_extract(rate_text, r"^([0-9]+)", 1).try_cast("bigint"))
     per_host = (_details(spark, root).where(F.col("host_id").isNotNull())
                 .groupBy("host_id", F.coalesce("host_response_time", F.lit("NULL"))

@@ -28,7 +28,7 @@ SPAM_LISTINGS = 3
 REVIEWER_SKETCH_RSD = 0.01
 
 # Automated notice left when a host cancels; the number is the notice period in days.
-CANCELLATION_NOTICE = r"^Automated notice: the host cancelled this booking ([0-9]+) days before check-in\.$"
+CANCELLATION_NOTICE = r"^Automated notice: the host cancelled this booking ([0-9]+) days before check-in\.\z"
 
 REVIEW_VOLUME_BY_MONTH_SQL = """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,

@@ -32,6 +32,7 @@ CASES = [
     ("$59.5", 59, Decimal("59.50")),
     ("$99999999999.99", None, None),
     ("-0.5", 0, Decimal("-0.50")),
+    ("59\n", None, None),
     (None, None, None),
 ]
 
