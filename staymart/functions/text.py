@@ -32,9 +32,9 @@ def amenity_items(c: Column | str = "amenities") -> Column:
     The outer braces are removed, the text is split at commas outside double quotes, and
     each item loses its surrounding blanks and double quotes; empty items are dropped.
     """
-    inner = F.regexp_replace(_col(c), r"^\{|\}$", "")
+    inner = F.regexp_replace(_col(c), r"^\{|\}\z", "")
     items = F.transform(F.split(inner, COMMA_OUTSIDE_QUOTES),
-                        lambda x: F.regexp_replace(x, r'^[ "]+|[ "]+$', ""))
+                        lambda x: F.regexp_replace(x, r'^[ "]+|[ "]+\z', ""))
     return F.filter(items, lambda x: x != "")
 
 
@@ -46,9 +46,9 @@ def verification_items(c: Column | str = "host_verifications") -> Column:
     nothing.
     """
     col = _col(c)
-    inner = F.regexp_replace(col, r"^\[|\]$", "")
+    inner = F.regexp_replace(col, r"^\[|\]\z", "")
     items = F.transform(F.split(inner, ","),
-                        lambda x: F.regexp_replace(x, r"^[ ']+|[ ']+$", ""))
+                        lambda x: F.regexp_replace(x, r"^[ ']+|[ ']+\z", ""))
     kept = F.filter(items, lambda x: x != "")
     return F.when(col == "None", F.array().cast("array<string>")).otherwise(kept)
 
