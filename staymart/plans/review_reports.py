@@ -16,7 +16,6 @@ from staymart.operators.clean import clean_listings, clean_reviews_details
 from staymart.operators.components import connected_components
 from staymart.operators.nights import listing_cities
 from staymart.sources.extracts import read_extract
-from staymart.sources.storage import job_folder
 
 # Listings ranked by top_reviewed_listings.
 TOP_LISTINGS = 100
@@ -257,8 +256,7 @@ def reviewer_listing_components(spark: SparkSession, root: str) -> DataFrame:
 
     Each listing gets the smallest listing id of its component and the component's size.
     """
-    labels = connected_components(spark, _reviews(spark, root), "listing_id", "reviewer_id",
-                                  job_folder(spark, root, "reviewer_listing_components"))
+    labels = connected_components(_reviews(spark, root), "listing_id", "reviewer_id")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("listing_id", "component", "size")
 

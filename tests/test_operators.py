@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.geo import EARTH_RADIUS_M
 from staymart.functions.text import amenity_items, verification_items, words
-from staymart.operators.components import connected_components
+from staymart.operators.components import connected_components, smallest_reachable
 from staymart.operators.proximity import pairs_within
 from staymart.operators.runs import date_runs
 from staymart.operators.skew import skew_join
@@ -33,7 +33,7 @@ def test_skew_join_equals_plain_join(spark, scratch_dir):
         assert sorted(tuple(r) for r in got) == expected
 
 
-def test_components_match_union_find(spark, scratch_dir):
+def test_components_match_union_find(spark):
     rnd = random.Random(11)
     edges = [(rnd.randint(1, 40), rnd.randint(100, 160)) for _ in range(70)]
     edges += [(None, 100), (41, None), (42, 200), (43, 200), (44, 201)]
@@ -53,10 +53,19 @@ def test_components_match_union_find(spark, scratch_dir):
             groups.setdefault(find(("l", a)), set()).add(a)
     expected = {a: min(g) for g in groups.values() for a in g}
     df = spark.createDataFrame(edges, "listing_id int, reviewer_id int")
-    labels = connected_components(spark, df, "listing_id", "reviewer_id", f"{scratch_dir}/cc")
+    labels = connected_components(df, "listing_id", "reviewer_id")
     assert {r["listing_id"]: r["component"] for r in labels.collect()} == expected
 
 
+def test_components_of_long_chain(spark):
+    ids = list(range(2000))
+    random.Random(3).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    found = smallest_reachable(links)
+    assert found.count() == 2000
+    assert found.where("component <> 0").count() == 0
+
+
 def _haversine(a, b):
     p1, p2 = math.radians(a[0]), math.radians(b[0])
     h = (math.sin((p2 - p1) / 2) ** 2
