@@ -61,9 +61,11 @@ def measures(text: Column) -> Column:
         m["a"]["n_words"].alias("n_words"), m["a"]["word_chars"].alias("word_chars"),
         m["b"]["n_symbols"].alias("n_symbols"), m["b"]["n_dup_lines"].alias("n_dup_lines"),
         m["a"]["n_repeat_words"].alias("n_repeat_words"),
-        ((m["a"]["n_words"] < MIN_WORDS)
-         | (100 * m["a"]["n_repeat_words"] > MAX_REPEATED_PERCENT * m["a"]["n_words"]))
-        .alias("base_failed")))
+        _fails(m["a"]["n_words"], m["a"]["n_repeat_words"]).alias("base_failed")))
+
+
+def _fails(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
 def rejected_hosts(judged: DataFrame, host: str, failed: str,
@@ -85,28 +87,19 @@ def rejected_hosts(judged: DataFrame, host: str, failed: str,
             .select("host", (F.col("failures") / F.col("documents")).alias("failure_rate")))
 
 
-def judge(measured: DataFrame, host: str, rules: str, verdict: str) -> DataFrame:
-    """Add the column ``verdict``: false if the text fails the rules or its host is rejected.
-
-    ``rules`` names the column made by :func:`measures`. The hosts' counts read only it and
-    ``host``, and the rows are not shuffled unless very many hosts are rejected.
-    """
-    failed, bad_host = free_name(measured, "failed"), free_name(measured, "bad_host")
-    outcomes = measured.select(F.col(host), F.col(rules)["base_failed"].alias(failed))
-    bad = small_side(rejected_hosts(outcomes, host, failed).select(F.col("host").alias(bad_host)))
-    joined = measured.join(bad, measured[host] == bad[bad_host], "left")
-    return (joined.withColumn(verdict, ~F.col(rules)["base_failed"] & F.col(bad_host).isNull())
-            .drop(bad_host))
-
-
 def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass the rules and whose host is not rejected, unchanged.
 
-    A NULL or empty text has no words and fails. Repeated rows are judged alike.
+    A NULL or empty text has no words and fails. Repeated rows are judged alike. The texts are
+    read twice, since a host can only be judged once all its documents are; they are not
+    shuffled unless very many hosts are rejected.
     """
-    rules, verdict = free_name(docs, "rules"), free_name(docs, "verdict")
-    measured = docs.withColumn(rules, measures(F.col(text)))
-    return judge(measured, host, rules, verdict).where(F.col(verdict)).select(*docs.columns)
+    failed, bad_host = free_name(docs, "failed"), free_name(docs, "bad_host")
+    fails = let(split_words(F.col(text)), lambda words: _fails(F.size(words),
+                                                               repeated_words(words)))
+    outcomes = docs.select(F.col(host), fails.alias(failed))
+    bad = small_side(rejected_hosts(outcomes, host, failed).select(F.col("host").alias(bad_host)))
+    return docs.where(~fails).join(bad, F.col(host) == F.col(bad_host), "left_anti")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +109,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     over the texts.
     """
     measured = (read(spark, root, "documents")
-                .select("doc_id", "source", measures(F.col("text")).alias("rules")).checkpoint())
-    judged = judge(measured, "source", "rules", "kept")
-    return judged.select("doc_id", "rules.*", "kept")
+                .select("doc_id", "source", measures(F.col("text")).alias("rules"))
+                .select("doc_id", "source", "rules.*").checkpoint())
+    bad = small_side(rejected_hosts(measured, "source", "base_failed"))
+    judged = measured.join(bad, F.col("source") == F.col("host"), "left")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & F.col("host").isNull()).alias("kept"))
