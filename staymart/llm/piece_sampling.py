@@ -37,8 +37,8 @@ WORD = re.compile(f" +[^ \n{SPACE}]*|[^ \n{SPACE}]+|[\n{SPACE}]")
 # The file of the vocabulary, in the folder that the environment variable names.
 MODEL = "piece_bpe_32k.model"
 MODEL_FOLDER = "TOKENIZER_DIR"
-# Characters of text that are worked on at once; a longer text is a batch of its own.
-BATCH_CHARS = 8_000_000
+# Characters that are worked on at once. Longer texts are cut at the start of a word.
+BATCH_CHARS = 1_000_000
 # Merge ranks stand for frequencies as Zipf and Mandelbrot have them.
 RANK_SHIFT = 2.7
 # Characters after which sums are scaled anew, before they become too small for a float.
@@ -214,34 +214,80 @@ def _as_bytes(vocabulary: Vocabulary, ids: np.ndarray, counts: np.ndarray):
     return out.astype(np.int32), np.diff(total[bounds])
 
 
+def _parts(text: str) -> Iterator[tuple[int, str]]:
+    """A text in parts of at most ``BATCH_CHARS`` characters, unless a word is longer.
+
+    Where it is cut depends on the text alone.
+    """
+    start = 0
+    while len(text) - start > BATCH_CHARS:
+        cut = start + BATCH_CHARS
+        while cut > start and not (text[cut] == " " and text[cut - 1] != " "):
+            cut -= 1
+        if cut == start:
+            following = re.compile("(?<! ) ").search(text, start + BATCH_CHARS)
+            if not following:
+                break
+            cut = following.start()
+        yield start, text[start:cut]
+        start = cut
+    yield start, text[start:]
+
+
 def encode(vocabulary: Vocabulary, texts: Sequence[str | None], keys: Sequence[object],
            seed: int = SEED) -> list[np.ndarray]:
     """Sampled piece ids of each text; none for NULL and empty texts.
 
     What a text gets depends on itself, its key and ``seed``, not on the texts beside it.
     """
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    waiting, chars = [], 0
+
+    def flush() -> None:
+        for (row, _, _), ids in zip(waiting, _encode_parts(vocabulary, waiting, keys, seed)):
+            found[row].append(ids)
+        waiting.clear()
+
+    for row, text in enumerate(texts):
+        for start, part in _parts(f" {text}") if text else ():
+            if waiting and chars + len(part) > BATCH_CHARS:
+                flush()
+                chars = 0
+            waiting.append((row, start, part))
+            chars += len(part)
+    flush()
+    return [np.concatenate([np.empty(0, np.int32), *ids]) for ids in found]
+
+
+def _encode_parts(vocabulary: Vocabulary, parts: list[tuple[int, int, str]],
+                  keys: Sequence[object], seed: int) -> list[np.ndarray]:
+    """Piece ids of parts of texts, given as row, place in the text, and characters."""
+    if not parts:
+        return []
     numbers: defaultdict[str, int] = defaultdict(count().__next__)
-    found, counts, seeds = [], [], []
-    for text, key in zip(texts, keys):
-        words = WORD.findall(f" {text}") if text else []
+    found: list[int] = []
+    sizes = []
+    for _, _, part in parts:
+        words = WORD.findall(part)
         found.extend(map(numbers.__getitem__, words))
-        counts.append(len(words))
-        seeds.append(xxhash.xxh64_intdigest(str(key).encode("utf-8", "surrogatepass"), seed))
-    if not found:
-        return [np.empty(0, np.int32) for _ in counts]
+        sizes.append(len(words))
     words = list(numbers)
     order = sorted(range(len(words)), key=lambda i: -len(words[i]))
     rank = np.empty(len(words), np.int64)
     rank[order] = np.arange(len(words))
     lattices = Lattices(vocabulary, [words[i] for i in order])
-    counts = np.array(counts)
-    place = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
-    each = _draws_seed(np.repeat(np.array(seeds, np.uint64), counts), place)
-    ids, pieces = lattices.sample(rank[np.array(found)], each)
+
+    counts = np.array(sizes)
+    seeds = np.array([xxhash.xxh64_intdigest(str(keys[row]).encode("utf-8", "surrogatepass"), seed)
+                      for row, _, _ in parts], np.uint64)
+    first = np.array([start for _, start, _ in parts]) - (np.cumsum(counts) - counts)
+    place = np.arange(len(found)) + np.repeat(first, counts)
+    ids, pieces = lattices.sample(rank[np.array(found)],
+                                  _draws_seed(np.repeat(seeds, counts), place))
     totals = np.concatenate([[0], np.cumsum(pieces)])
     bounds = np.concatenate([[0], np.cumsum(counts)])
-    ids, sizes = _as_bytes(vocabulary, ids, np.diff(totals[bounds]))
-    return np.split(ids, np.cumsum(sizes)[:-1])
+    ids, lengths = _as_bytes(vocabulary, ids, np.diff(totals[bounds]))
+    return np.split(ids, np.cumsum(lengths)[:-1])
 
 
 def _draws_seed(seeds: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -255,37 +301,28 @@ def decode(vocabulary: Vocabulary, ids: Sequence[int]) -> str:
     return b"".join([texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
 
 
-def _batches(texts: pd.Series) -> Iterator[slice]:
-    """Slices of neighbouring rows with about ``BATCH_CHARS`` characters."""
-    start = size = 0
-    for i, length in enumerate(texts.str.len().fillna(0)):
-        if size and size + length > BATCH_CHARS:
-            yield slice(start, i)
-            start, size = i, 0
-        size += length
-    yield slice(start, len(texts))
-
-
 def _loaded(name: str, temperature: float) -> Vocabulary:
     with open(SparkFiles.get(name), "rb") as model:
         return Vocabulary(model.read(), temperature)
 
 
-def piece_ids(spark: SparkSession, key: Column, text: Column, model: str, seed: int = SEED,
-              temperature: float = 1.0) -> Column:
-    """Array of sampled piece ids; above 1, ``temperature`` favours rarer segmentations.
+def sampled_pieces(spark: SparkSession, key: Column, text: Column, model: str,
+                   seed: int = SEED, temperature: float = 1.0) -> Column:
+    """Struct of the sampled ``piece_ids`` and whether they decode to the text (``lossless``).
 
-    ``model`` is the path of a SentencePiece model, which is sent to the executors.
+    Above 1, ``temperature`` favours rarer segmentations. ``model`` is the path of a
+    SentencePiece model, which is sent to the executors.
     """
     spark.sparkContext.addFile(model)
     name = os.path.basename(model)
 
-    @F.pandas_udf("array<int>")
-    def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, lossless boolean")
+    def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         vocabulary = _loaded(name, temperature)
         for keys, texts in batches:
-            yield pd.Series([ids for part in _batches(texts) for ids in encode(
-                vocabulary, texts[part].tolist(), keys[part].tolist(), seed)], dtype=object)
+            ids = encode(vocabulary, texts.tolist(), keys.tolist(), seed)
+            same = [decode(vocabulary, i.tolist()) == (t or "") for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": same})
 
     return sampled(F.coalesce(key.cast("string"), F.lit("")), text)
 
@@ -313,11 +350,10 @@ def tokenized(docs: DataFrame, model: str | None = None, doc_id: str = "doc_id",
               text: str = "text") -> DataFrame:
     """Piece ids of every row: ``doc_id``, ``piece_ids``, and whether they decode to the text."""
     spark, path = docs.sparkSession, model or default_model()
-    ids = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                      piece_ids(spark, F.col(doc_id), F.col(text), path).alias("piece_ids"))
-    same = decoded_text(spark, F.col("piece_ids"), path) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                      same.alias("lossless"))
+    pieces = sampled_pieces(spark, F.col(doc_id), F.col(text), path)
+    return (docs.select(F.col(doc_id).alias("doc_id"), pieces.alias("pieces"))
+            .select("doc_id", "pieces.piece_ids", F.size("pieces.piece_ids").alias("n_pieces"),
+                    "pieces.lossless"))
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
