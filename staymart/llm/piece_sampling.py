@@ -301,6 +301,19 @@ def decode(vocabulary: Vocabulary, ids: Sequence[int]) -> str:
     return b"".join([texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
 
 
+def _slices(texts: pd.Series) -> Iterator[slice]:
+    """Runs of neighbouring rows with up to ``BATCH_CHARS`` characters, or one longer row."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        length = len(text or "")
+        if i > start and size + length > BATCH_CHARS:
+            yield slice(start, i)
+            start, size = i, 0
+        size += length
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def _loaded(name: str, temperature: float) -> Vocabulary:
     with open(SparkFiles.get(name), "rb") as model:
         return Vocabulary(model.read(), temperature)
@@ -320,9 +333,11 @@ def sampled_pieces(spark: SparkSession, key: Column, text: Column, model: str,
     def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         vocabulary = _loaded(name, temperature)
         for keys, texts in batches:
-            ids = encode(vocabulary, texts.tolist(), keys.tolist(), seed)
-            same = [decode(vocabulary, i.tolist()) == (t or "") for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": same})
+            for rows in _slices(texts):
+                some = texts.iloc[rows].tolist()
+                ids = encode(vocabulary, some, keys.iloc[rows].tolist(), seed)
+                same = [decode(vocabulary, i.tolist()) == (t or "") for i, t in zip(ids, some)]
+                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": same})
 
     return sampled(F.coalesce(key.cast("string"), F.lit("")), text)
 
