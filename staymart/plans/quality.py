@@ -38,29 +38,22 @@ QUARANTINE_INVALID_ROWS_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {w}) AS quarantined FROM {t}"
     for t, w in INVALID_WHEN.items())
 
-LISTING_ATTRIBUTE_CONFLICTS_SQL = """
-WITH ids AS (SELECT DISTINCT l.id FROM listings l JOIN listings_details d ON l.id = d.id),
-a AS (
-  SELECT id, attribute, value FROM (
-    SELECT id, 'name' AS attribute, coalesce(name, 'NULL') AS value FROM listings
-    UNION SELECT id, 'minimum_nights', coalesce(CAST(minimum_nights AS VARCHAR), 'NULL') FROM listings
-    UNION SELECT id, 'availability_365', coalesce(CAST(availability_365 AS VARCHAR), 'NULL') FROM listings
-    UNION SELECT id, 'number_of_reviews', coalesce(CAST(number_of_reviews AS VARCHAR), 'NULL') FROM listings)
-  WHERE id IN (SELECT id FROM ids)),
-b AS (
-  SELECT id, attribute, value FROM (
-    SELECT id, 'name' AS attribute, coalesce(name, 'NULL') AS value FROM listings_details
-    UNION SELECT id, 'minimum_nights', coalesce(CAST(minimum_nights AS VARCHAR), 'NULL') FROM listings_details
-    UNION SELECT id, 'availability_365', coalesce(CAST(availability_365 AS VARCHAR), 'NULL') FROM listings_details
-    UNION SELECT id, 'number_of_reviews', coalesce(CAST(number_of_reviews AS VARCHAR), 'NULL') FROM listings_details)
-  WHERE id IN (SELECT id FROM ids)),
-sa AS (SELECT id, attribute, string_agg(value, ' | ' ORDER BY value COLLATE C) AS listings_values
-       FROM a GROUP BY 1, 2),
-sb AS (SELECT id, attribute, string_agg(value, ' | ' ORDER BY value COLLATE C) AS details_values
-       FROM b GROUP BY 1, 2)
-SELECT sa.id AS listing_id, sa.attribute, sa.listings_values, sb.details_values
-FROM sa JOIN sb ON sa.id = sb.id AND sa.attribute = sb.attribute
-WHERE sa.listings_values <> sb.details_values
+def _values_sql(table: str) -> str:
+    """Distinct values per id and attribute as a sorted list, with NULL marked."""
+    rows = " UNION ALL ".join(
+        f"SELECT id, '{a}' AS attribute, CAST({a} AS VARCHAR) AS value FROM {table}"
+        for a in SHARED_ATTRIBUTES)
+    return (f"SELECT id, attribute, list_sort(list(DISTINCT {{'shown': coalesce(value, 'NULL'), "
+            f"'missing': value IS NULL}})) AS found FROM ({rows}) WHERE id IS NOT NULL GROUP BY 1, 2")
+
+
+LISTING_ATTRIBUTE_CONFLICTS_SQL = f"""
+SELECT a.id AS listing_id, a.attribute,
+       array_to_string(list_transform(a.found, lambda x: x.shown), ' | ') AS listings_values,
+       array_to_string(list_transform(b.found, lambda x: x.shown), ' | ') AS details_values
+FROM ({_values_sql('listings')}) a JOIN ({_values_sql('listings_details')}) b
+  ON a.id = b.id AND a.attribute = b.attribute
+WHERE a.found <> b.found
 """
 
 
@@ -77,7 +70,8 @@ def quarantine_invalid_rows(spark: SparkSession, root: str, fmt: str = "parquet"
         raw = read_extract(spark, root, name, fmt)
         flagged = raw.withColumn("valid", ~F.coalesce(F.expr(invalid), F.lit(False)))
         flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{target}/{name}")
-        stored = read_table(spark, f"{target}/{name}")
+        stored = spark.read.schema(f"{schemas.SOURCES[name]}, valid boolean").parquet(
+            f"{target}/{name}")
         counts.append(stored.agg(F.count_if(F.col("valid")).alias("kept"),
                                  F.count_if(~F.col("valid")).alias("quarantined"))
                       .select(F.lit(name).alias("table_name"), "kept", "quarantined"))
@@ -87,7 +81,9 @@ def quarantine_invalid_rows(spark: SparkSession, root: str, fmt: str = "parquet"
 def quarantined_rows(spark: SparkSession, root: str, table_name: str) -> DataFrame:
     """The rows of one extract that quarantine_invalid_rows set aside, unchanged."""
     target = job_folder(spark, root, "quarantine_invalid_rows")
-    return spark.read.parquet(f"{target}/{table_name}/valid=false")
+    stored = spark.read.schema(f"{schemas.SOURCES[table_name]}, valid boolean").parquet(
+        f"{target}/{table_name}")
+    return stored.where(~F.col("valid")).drop("valid")
 
 
 def profile_extract(df: DataFrame, table_name: str) -> DataFrame:
@@ -119,30 +115,32 @@ def raw_extract_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _attribute_values(df: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    values = [F.struct(F.lit(a).alias("attribute"), display_null(a).alias("value"))
-              for a in SHARED_ATTRIBUTES]
+    """Distinct values of each shared attribute, sorted, with NULL marked as its own value."""
+    values = [F.struct(F.lit(a).alias("attribute"), display_null(a).alias("shown"),
+                       F.col(a).isNull().alias("missing")) for a in SHARED_ATTRIBUTES]
     return (df.select(F.col(id_col).alias("listing_id"), F.explode(F.array(*values)).alias("v"))
             .join(ids, "listing_id")
-            .select("listing_id", "v.attribute", "v.value").distinct()
-            .groupBy("listing_id", "attribute")
-            .agg(F.array_join(F.sort_array(F.collect_list("value")), " | ").alias("values")))
+            .groupBy("listing_id", "v.attribute")
+            .agg(F.array_sort(F.collect_set(F.struct("v.shown", "v.missing"))).alias("values")))
 
 
 def listing_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Listings whose two extracts disagree on name, minimum nights, availability or reviews.
 
-    Values are compared as sets of text (NULL shown as ``NULL``) and reported sorted and
-    joined with `` | ``.
+    Values are compared as sets, in which NULL differs from every text, and reported sorted
+    and joined with `` | ``, with NULL shown as ``NULL``.
     """
     listings = read_extract(spark, root, "listings")
     details = read_extract(spark, root, "listings_details")
     ids = (listings.select(F.col("id").alias("listing_id")).where(F.col("listing_id").isNotNull())
            .distinct()
            .join(details.select(F.col("id").alias("listing_id")).distinct(), "listing_id"))
-    a = _attribute_values(listings, "id", ids).withColumnRenamed("values", "listings_values")
-    b = _attribute_values(details, "id", ids).withColumnRenamed("values", "details_values")
-    return (a.join(b, ["listing_id", "attribute"])
-            .where(F.col("listings_values") != F.col("details_values")))
+    a = _attribute_values(listings, "id", ids).withColumnRenamed("values", "a")
+    b = _attribute_values(details, "id", ids).withColumnRenamed("values", "b")
+    return (a.join(b, ["listing_id", "attribute"]).where(F.col("a") != F.col("b"))
+            .select("listing_id", "attribute",
+                    F.array_join("a.shown", " | ").alias("listings_values"),
+                    F.array_join("b.shown", " | ").alias("details_values")))
 
 
 def listing_fanout(calendar_clean: DataFrame, listings_clean: DataFrame,

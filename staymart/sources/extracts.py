@@ -14,6 +14,9 @@ CSV comes in two dialects:
     quoted fields may hold commas, doubled quotes and newlines. Records can span lines, so a
     single file cannot be split between tasks; write and read such extracts as folders of
     many part files to keep the scan parallel.
+``unbroken``
+    quoted as in ``rfc4180``, but no field holds a newline, so that one large file is split
+    between tasks. This is how extracts without free text are read.
 """
 
 from __future__ import annotations
@@ -25,7 +28,10 @@ from staymart.sources import schemas
 DIALECTS = {
     "lines": {},
     "rfc4180": {"multiLine": "true", "quote": '"', "escape": '"'},
+    "unbroken": {"quote": '"', "escape": '"'},
 }
+# Extracts of ids, dates, flags and prices only.
+WITHOUT_FREE_TEXT = ("calendar", "reviews")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",",
@@ -65,15 +71,17 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", dialect: str = "rfc4180"
 
 
 def read_extract(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-                 dialect: str = "rfc4180") -> DataFrame:
+                 dialect: str | None = None) -> DataFrame:
     """Load one raw extract with its declared column order and types.
 
     ``fmt`` is ``parquet`` (columns matched by name, then put in declared order) or ``csv``
-    (columns bound by position under ``dialect``).
+    (columns bound by position under ``dialect``, by default ``unbroken`` for extracts
+    without free text and ``rfc4180`` for the others).
     """
     ddl = schemas.SOURCES[name]
     if fmt == "csv":
-        return read_csv(spark, f"{root}/{name}.csv", ddl, dialect=dialect)
+        usual = "unbroken" if name in WITHOUT_FREE_TEXT else "rfc4180"
+        return read_csv(spark, f"{root}/{name}.csv", ddl, dialect=dialect or usual)
     if fmt != "parquet":
         raise ValueError(f"unsupported extract format {fmt!r}")
     return spark.read.schema(ddl).parquet(f"{root}/{name}.parquet")

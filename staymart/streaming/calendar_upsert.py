@@ -28,8 +28,7 @@ KEY = ["listing_id", "date"]
 def stream_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Calendar rows under ``root`` as a stream of newly landed files."""
     return (spark.readStream.schema(schemas.CALENDAR)
-            .option("pathGlobFilter", "calendar*.parquet")
-            .parquet(root))
+            .parquet(f"{root}/calendar*.parquet"))
 
 
 def calendar_changes(calendar: DataFrame) -> DataFrame:

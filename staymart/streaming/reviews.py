@@ -31,8 +31,7 @@ FROM reviews_details WHERE listing_id IS NOT NULL AND date IS NOT NULL GROUP BY
 def stream_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review text rows under ``root`` as a stream of newly landed files."""
     return (spark.readStream.schema(schemas.REVIEWS_DETAILS)
-            .option("pathGlobFilter", "reviews_details*.parquet")
-            .parquet(root))
+            .parquet(f"{root}/reviews_details*.parquet"))
 
 
 def first_per_review(reviews: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from staymart.plans import star
+from staymart.plans import quality, star
 from tests.builders import write_extracts
 
 D = dt.date(2026, 3, 1)
@@ -135,12 +135,25 @@ def test_rerun_replaces_tables(spark, built, tmp_path):
     assert sorted(first) == sorted(second)
 
 
-def test_sql_over_views_equals_dataframe_fact(spark, built):
+def test_supply_statement_follows_the_fact_keys(spark, built):
     for tables in built:
-        via_sql = star.fact_rows_sql(spark, tables)
-        assert via_sql.columns == star.FACT
-        assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(
-            map(tuple, tables["fact_table"].collect()), key=str)
+        nights = {r["calendar_id"]: r for r in tables["dimCalendar"].collect()}
+        rooms = {r["room_id"]: r["room_type"] for r in tables["dimRoom"].collect()}
+        places = {r["location_id"]: r["city"] for r in tables["dimLocation"].collect()}
+        groups = {}
+        for r in tables["fact_table"].collect():
+            night = nights[r["calendar_id"]]
+            group = (places[r["location_id"]], rooms[r["room_id"]], night["year"], night["month"])
+            groups.setdefault(group, {})[r["calendar_id"]] = night
+        expected = set()
+        for group, members in groups.items():
+            prices = [n["price"] for n in members.values() if n["price"] is not None]
+            expected.add((*group, len({n["listing_id"] for n in members.values()}), len(members),
+                          sum(n["available"] == "t" for n in members.values()),
+                          sum(prices) / len(prices) if prices else None))
+        found = star.query_star(spark, tables, star.SUPPLY_BY_ROOM_TYPE)
+        assert {tuple(r) for r in found.collect()} == expected
+        assert star.query_star(spark, tables, "SELECT count(*) FROM listing_details").first()[0]
 
 
 def test_second_publish_replaces_the_first(spark, tmp_path):
@@ -178,3 +191,17 @@ def test_publish_from_csv_extracts_matches_parquet(spark, tmp_path):
         star.table_counts(from_parquet).collect())
     comments = {r["comments"] for r in from_csv["dimReviews"].collect()}
     assert 'Lovely "loft",\nwould stay again.' in comments
+
+
+def test_conflicts_tell_null_from_text_and_empty_extracts_pass(spark, tmp_path):
+    root = write_extracts(spark, str(tmp_path / "extracts"), {
+        "listings": [{"id": 1, "name": "NULL"}, {"id": 2, "name": "a | b"}, {"id": 3, "name": "x"}],
+        "listings_details": [{"id": 1}, {"id": 2, "name": "a"}, {"id": 2, "name": "b"},
+                             {"id": 3, "name": "x"}]})
+    found = quality.listing_attribute_conflicts(spark, root).where("attribute = 'name'")
+    assert sorted(map(tuple, found.collect())) == [(1, "name", "NULL", "NULL"),
+                                                   (2, "name", "a | b", "a | b")]
+    counts = {r["table_name"]: (r["kept"], r["quarantined"])
+              for r in quality.quarantine_invalid_rows(spark, root).collect()}
+    assert counts["calendar"] == (0, 0) and counts["listings"] == (3, 0)
+    assert quality.quarantined_rows(spark, root, "listings").count() == 0

@@ -59,6 +59,32 @@ def test_notice_dedup_keeps_earliest_delivery_across_restarts(spark, scratch_dir
     assert rows[1].replace(tzinfo=None) == (T0 + dt.timedelta(minutes=1)).replace(tzinfo=None)
 
 
+def test_notices_of_any_age_are_kept_with_their_first_delivery(spark, scratch_dir):
+    day = 24 * 60
+    deliver(scratch_dir, "file_arrivals_1.parquet",
+            [notice(1, "snapshots/a/calendar.csv", 60 * day, received_delay=9)], NOTICE_TYPES)
+    arrivals.arrival_events_dedup_stream(spark, scratch_dir)
+    # Older than everything seen, first delivered 20 days late; and an earlier delivery of 1.
+    deliver(scratch_dir, "file_arrivals_2.parquet",
+            [notice(2, "snapshots/a/READY", 0, received_delay=20 * day),
+             notice(1, "snapshots/a/calendar.csv", 60 * day, received_delay=2)], NOTICE_TYPES)
+    arrivals.arrival_events_dedup_stream(spark, scratch_dir)
+    deliver(scratch_dir, "file_arrivals_3.parquet",
+            [notice(2, "snapshots/a/READY", 0, received_delay=60 * day)], NOTICE_TYPES)
+    rows = arrivals.arrival_events_dedup_stream(spark, scratch_dir).collect()
+    assert {r["event_id"]: r["received_time"] - r["event_time"] for r in rows} == {
+        1: dt.timedelta(minutes=2), 2: dt.timedelta(days=20)}
+    assert len(rows) == 2
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "file_arrivals.parquet"))
+    for i in range(3):
+        deliver(scratch_dir, f"file_arrivals.parquet/part-{i}.parquet",
+                [notice(i, "snapshots/a/READY", i)], NOTICE_TYPES)
+    assert arrivals.arrival_events_dedup_stream(spark, scratch_dir).count() == 3
+
+
 def review_row(listing, review_id, day, comment="ok"):
     return (listing, review_id, dt.date(2025, 1, 1) + dt.timedelta(days=day), 500 + (review_id or 0),
             "Guest", comment)
