@@ -73,6 +73,7 @@ def rejected_hosts(judged: DataFrame, host: str, failed: str,
                    deviations: float = DEVIATIONS) -> DataFrame:
     """Hosts whose shrunk failure rate is surely above ``max_rate``: host, failure_rate.
 
+    The prior counts at most as ``max_rate``, so no host is rejected for what others do.
     Documents without a host are judged by their own text alone.
     """
     hosts = (judged.where(F.col(host).isNotNull())
@@ -81,8 +82,9 @@ def rejected_hosts(judged: DataFrame, host: str, failed: str,
                   F.count(F.lit(1)).cast("double").alias("documents"))).checkpoint()
     prior = hosts.agg(fitted_prior(F.col("failures"), F.col("documents")).alias("p")).scalar()
     counted = hosts.select("*", prior.alias("prior"))
-    bound = lower_bound(F.col("failures"), F.col("documents"), F.col("prior.rate"),
-                        F.col("prior.weight"), deviations)
+    start = F.least(F.col("prior.rate"), F.lit(max_rate))
+    bound = lower_bound(F.col("failures"), F.col("documents"), start, F.col("prior.weight"),
+                        deviations)
     return (counted.where(bound > max_rate)
             .select("host", (F.col("failures") / F.col("documents")).alias("failure_rate")))
 

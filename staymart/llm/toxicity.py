@@ -112,10 +112,13 @@ def fit_beginnings(texts: DataFrame) -> dict[str, float]:
               .where(F.col("n") >= MIN_SUPPORT))
     prior = PRIOR_SHARE * clean
     share = F.col("n") / (toxic + clean)
+    # With and without the beginning, among toxic and among other texts.
     hits = F.col("t") + prior * share
+    misses = toxic - F.col("t") + prior * (1 - share) + 0.5
     others = F.col("n") - F.col("t") + prior * share
-    odds = F.log(hits / (toxic + prior - hits)) - F.log(others / (clean + prior - others))
-    deviations = F.abs(odds) / F.sqrt(1 / hits + 1 / others)
+    rest = clean - F.col("n") + F.col("t") + prior * (1 - share) + 0.5
+    odds = F.log(hits / misses) - F.log(others / rest)
+    deviations = F.abs(odds) / F.sqrt(1 / hits + 1 / misses + 1 / others + 1 / rest)
     telling = (counts.select("start", odds.alias("odds"), deviations.alias("deviations"))
                .where(F.col("deviations") >= MIN_DEVIATIONS)
                .orderBy(F.desc("deviations"), "start").limit(MAX_BEGINNINGS))
