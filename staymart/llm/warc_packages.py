@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import re
 import struct
 import uuid
@@ -38,6 +39,9 @@ MIN_SHARED_BYTES = 1000
 RECORDS_PER_PACKAGE = 20_000
 # Compressed bytes that a task reads at once; a longer record is a span of its own.
 SPAN_BYTES = 4 << 20
+# Spans that one reading task takes, and packages whose indexes one task turns into spans.
+SPANS_PER_TASK = 16
+PACKAGES_PER_TASK = 16
 GZIP = 31
 LEVEL = 3
 
@@ -210,12 +214,23 @@ def _records(spans: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=names)
 
 
+def _dealt(work: DataFrame, per_task: int, *columns: str) -> DataFrame:
+    """Rows of ``work`` dealt out to tasks by their number.
+
+    Each row is a few bytes that stand for megabytes to read. Without a number of partitions
+    adaptive execution would judge them by those few bytes and give them all to one task.
+    """
+    tasks = max(work.sparkSession.sparkContext.defaultParallelism,
+                math.ceil(work.count() / per_task))
+    return work.repartition(tasks, *columns)
+
+
 def read_packages(packages: DataFrame) -> DataFrame:
     """All records of the packages in the column ``path``, with the columns of
     ``RECORD_SCHEMA``. Revisits have no payload, but its size and digest."""
-    spans = (packages.select("path").repartition("path")
+    spans = (_dealt(packages.select("path"), PACKAGES_PER_TASK, "path")
              .mapInPandas(_spans, "path string, offset long, length long").checkpoint())
-    return spans.repartition("path", "offset").mapInPandas(_records, RECORD_SCHEMA)
+    return _dealt(spans, SPANS_PER_TASK, "path", "offset").mapInPandas(_records, RECORD_SCHEMA)
 
 
 def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url",
