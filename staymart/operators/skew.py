@@ -3,85 +3,77 @@
 The star schema's joins multiply rows: a key with ``n`` rows on one side and ``m`` on the
 other yields ``n * m`` rows. Shuffle partitions sized from the inputs (as adaptive execution
 does) then produce output partitions many times larger than planned, and a key holding a
-large share of one side sends all of its output through one task.
+large share of either side sends all of its output through one task.
 
 :func:`skew_join` first counts rows per key on both sides (partial aggregates, one row per
-key) and stores the per-key counts, so it knows each key's output ``n * m`` and the total:
-
-* the join runs on ``ceil(total / rows_per_task)`` partitions (at least the cluster's
-  parallelism, at most ``max_partitions``), set explicitly on both sides so they are not
-  coalesced back;
-* keys whose output exceeds ``rows_per_task`` are *hot*: their rows on the large side are
-  spread over ``ceil(n * m / rows_per_task)`` salts (at most ``n``) by a hash of the row, and
-  the small side's rows of the key are copied once per salt. Cold keys take a plain join.
-
-The result is exactly the inner join: every pair of matching rows meets once. The hot-key
-table holds at most ``total / rows_per_task`` rows; it is counted and only broadcast below
-``max_broadcast_keys``, with a shuffle join beyond that.
+key) and stores the keys whose output exceeds one task's share. Each of them is laid out as a
+grid of ``across * down`` cells: left rows are dealt over ``across`` columns and copied to
+every row of the grid, right rows are dealt over ``down`` rows and copied to every column, so
+each pair of matching rows meets in exactly one cell. The grid follows the two counts, which
+keeps the copies few: one row against a million is split on the side of the million only.
+Every other key is a grid of one cell, so a single join serves them all.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.sources.storage import cut_lineage
 
-SALT = "_salt"
-SALTS = "_salts"
-
 # Output rows one join task should produce.
 ROWS_PER_TASK = 500_000
-# Largest hot-key table that is broadcast.
-MAX_BROADCAST_KEYS = 200_000
-# Most shuffle partitions one join asks for; beyond it each task takes more output rows.
-MAX_PARTITIONS = 50_000
+# Tasks that one join is dealt over at most; a larger output gives each an equal, larger share.
+MOST_TASKS = 50_000
+
+
+def key_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Per key present on both sides: its rows on either side and output rows of the join."""
+    def rows(df, name):
+        return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    return (rows(left, "left_rows").join(rows(right, "right_rows"), key)
+            .withColumn("output", F.col("left_rows") * F.col("right_rows")))
 
 
-def key_fanout(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """Per key present on both sides: rows on the large side and output rows of the join."""
-    left = large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    right = small.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("other"))
-    return left.join(right, key).select(key, "rows",
-                                        (F.col("rows") * F.col("other")).alias("output"))
+def _grid(share: int) -> tuple[Column, Column]:
+    """Columns and rows of a key's grid, such that no cell is due more than ``share`` rows."""
+    left, right = F.col("left_rows"), F.col("right_rows")
+    cells = F.ceil(F.col("output") / share)
+    across = F.least(left, F.greatest(F.lit(1), F.ceil(F.sqrt(cells * left / right))))
+    return across.cast("int"), F.least(right, F.ceil(cells / across)).cast("int")
 
 
-def skew_join(large: DataFrame, small: DataFrame, key: str, work: str,
-              rows_per_task: int = ROWS_PER_TASK,
-              max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-              max_partitions: int = MAX_PARTITIONS) -> DataFrame:
-    """Inner join of ``large`` and ``small`` on ``key``, partitioned by its output size.
+def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
+              rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Inner join of ``left`` and ``right`` on ``key``, partitioned by its output size.
 
     ``work`` is a folder for the per-key counts. Both sides must share no column other
-    than ``key``.
+    than ``key``, and give the same rows each time they are read.
     """
-    spark = large.sparkSession
-    fanout = cut_lineage(spark, key_fanout(large, small, key), f"{work}/key_fanout")
-    stats = fanout.agg(F.sum("output").alias("total"),
-                       F.count_if(F.col("output") > rows_per_task).alias("hot")).first()
-    total, hot = stats["total"] or 0, stats["hot"]
-    parts = min(max_partitions,
-                max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task)))
-    if hot == 0:
-        return large.repartition(parts, key).join(small.repartition(parts, key), key)
-
-    salts = (fanout.where(F.col("output") > rows_per_task)
-             .select(key, F.least(F.col("rows"), F.ceil(F.col("output") / rows_per_task))
-                     .cast("int").alias(SALTS)))
-    table = F.broadcast(salts) if hot <= max_broadcast_keys else salts
-    tagged_large = large.join(table, key, "left")
-    tagged_small = small.join(table, key, "left")
-    is_cold = F.col(SALTS).isNull()
-    cold = (tagged_large.where(is_cold).drop(SALTS).repartition(parts, key)
-            .join(tagged_small.where(is_cold).drop(SALTS).repartition(parts, key), key))
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    hot_large = (tagged_large.where(~is_cold)
-                 .withColumn(SALT, F.pmod(row_hash, F.col(SALTS)).cast("int")).drop(SALTS)
-                 .repartition(parts, key, SALT))
-    hot_small = (tagged_small.where(~is_cold)
-                 .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
-                 .drop(SALTS).repartition(parts, key, SALT))
-    return cold.unionByName(hot_large.join(hot_small, [key, SALT]).drop(SALT))
+    spark = left.sparkSession
+    fanout = cut_lineage(spark, key_fanout(left, right, key), f"{work}/key_fanout")
+    total = fanout.agg(F.sum("output")).first()[0] or 0
+    share = max(rows_per_task, math.ceil(total / MOST_TASKS))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / share))
+    hot = fanout.where(F.col("output") > share)
+    if hot.isEmpty():
+        return left.repartition(parts, key).join(right.repartition(parts, key), key)
+
+    across, down = _grid(share)
+    grids = hot.select(key, across.alias("_across"), down.alias("_down"))
+
+    def cells(df: DataFrame, dealt: str, copied: str) -> DataFrame:
+        """Rows of one side in the cells where they are needed."""
+        place = F.pmod(F.xxhash64(*df.columns), F.coalesce(f"_{dealt}", F.lit(1))).cast("int")
+        copies = F.sequence(F.lit(0), F.coalesce(f"_{copied}", F.lit(1)) - 1)
+        return (df.where(F.col(key).isNotNull()).join(grids, key, "left")
+                .select(*df.columns, place.alias(f"_{dealt}"),
+                        F.explode(copies).alias(f"_{copied}"))
+                .repartition(parts, key, "_across", "_down"))
+
+    return (cells(left, "across", "down").join(cells(right, "down", "across"),
+                                               [key, "_across", "_down"])
+            .drop("_across", "_down"))

@@ -15,10 +15,14 @@ from staymart.functions.text import words
 from staymart.operators.clean import clean_listings, clean_reviews_details
 from staymart.operators.components import connected_components
 from staymart.operators.nights import listing_cities
+from staymart.operators.skew import skew_join
 from staymart.sources.extracts import read_extract
+from staymart.sources.storage import cut_lineage, job_folder
 
 # Listings ranked by top_reviewed_listings.
 TOP_LISTINGS = 100
+# Listings recommended for each listing by guests_also_stayed.
+RECOMMENDED = 10
 # Words reported by review_word_counts.
 TOP_WORDS = 100
 # Distinct listings from which one reviewer's repeated comment counts as spam.
@@ -286,3 +290,50 @@ reach(src, dst) AS (
 comp AS (SELECT src AS listing_id, min(dst) AS component FROM reach GROUP BY src)
 SELECT listing_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+
+GUESTS_ALSO_STAYED_SQL = f"""
+WITH stays AS (SELECT DISTINCT listing_id, reviewer_id FROM reviews_details
+               WHERE listing_id IS NOT NULL AND reviewer_id IS NOT NULL),
+sizes AS (SELECT listing_id, count(*) AS guests FROM stays GROUP BY 1),
+shared AS (SELECT a.listing_id, b.listing_id AS recommended_id, count(*) AS shared_guests
+           FROM stays a JOIN stays b USING (reviewer_id)
+           WHERE a.listing_id <> b.listing_id GROUP BY 1, 2),
+scored AS (SELECT s.*, CAST(shared_guests AS DOUBLE) / (x.guests + y.guests - shared_guests)
+                       AS similarity
+           FROM shared s JOIN sizes x ON x.listing_id = s.listing_id
+           JOIN sizes y ON y.listing_id = s.recommended_id)
+SELECT listing_id, CAST(row_number() OVER (PARTITION BY listing_id
+           ORDER BY similarity DESC, recommended_id) AS INTEGER) AS rank,
+       recommended_id, shared_guests, similarity
+FROM scored QUALIFY rank <= {RECOMMENDED}
+"""
+
+
+def guests_also_stayed(spark: SparkSession, root: str) -> DataFrame:
+    """For every listing the ten others whose guests overlap most with its own.
+
+    Listings meet through the guests they share. That join is sized by its output and splits
+    the guests with the most stays, and its pairs are counted before they are shuffled.
+    Guests of a single listing link nothing, but count in its size.
+    """
+    work = job_folder(spark, root, "guests_also_stayed")
+    stays = cut_lineage(
+        spark, read_extract(spark, root, "reviews_details").select("reviewer_id", "listing_id")
+        .dropna().distinct(), f"{work}/stays")
+    sizes = stays.groupBy("listing_id").agg(F.count(F.lit(1)).alias("guests"))
+    first, second = (stays.select("reviewer_id", F.col("listing_id").alias(name))
+                     for name in ("a", "b"))
+    shared = (skew_join(first, second, "reviewer_id", work).where(F.col("a") < F.col("b"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_guests")))
+    either = F.col("a_guests") + F.col("b_guests") - F.col("shared_guests")
+    scored = (shared.join(sizes.toDF("a", "a_guests"), "a").join(sizes.toDF("b", "b_guests"), "b")
+              .withColumn("similarity", F.col("shared_guests") / either))
+    both_ways = scored.select(
+        F.explode(F.array(F.struct(F.col("a").alias("listing_id"), F.col("b").alias("recommended_id")),
+                          F.struct(F.col("b").alias("listing_id"), F.col("a").alias("recommended_id"))))
+        .alias("pair"), "shared_guests", "similarity")
+    best = Window.partitionBy("listing_id").orderBy(F.desc("similarity"), "recommended_id")
+    return (both_ways.select("pair.*", "shared_guests", "similarity")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED)
+            .select("listing_id", "rank", "recommended_id", "shared_guests", "similarity"))

@@ -79,7 +79,10 @@ EXTRACTS = {
     "reviews_details": REVIEWS_DETAILS,
 }
 
-SOURCES = dict(EXTRACTS, file_arrivals=FILE_ARRIVALS)
+# Extracts of the previous scrape, kept beside the current ones for comparison.
+EARLIER = {"earlier_calendar": CALENDAR, "earlier_listings_details": LISTINGS_DETAILS}
+
+SOURCES = dict(EXTRACTS, file_arrivals=FILE_ARRIVALS, **EARLIER)
 
 # Columns of listings_details that the build drops before removing repeated rows: free text
 # that reaches no table, picture and host URLs, host profile fields and two unused flags.

@@ -53,6 +53,12 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def write_catalog_table(df: DataFrame, name: str, path: str, fmt: str, **options) -> DataFrame:
+    """Replace the catalog table ``name`` in full, with its files at ``path``; read it back."""
+    df.write.format(fmt).options(**options, path=path).mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` as a table in shared storage and continue from the stored copy.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from staymart.functions.geo import EARTH_RADIUS_M
@@ -33,6 +34,16 @@ def test_skew_join_equals_plain_join(spark, scratch_dir):
         assert sorted(tuple(r) for r in got) == expected
 
 
+@pytest.mark.parametrize("left_rows, right_rows", [(1, 20_000), (20_000, 1), (150, 140)])
+def test_skew_join_splits_a_hot_key_on_either_side(spark, scratch_dir, left_rows, right_rows):
+    left = spark.range(left_rows).select(F.lit(7).alias("k"), F.col("id").alias("a"))
+    right = spark.range(right_rows).select(F.lit(7).alias("k"), F.col("id").alias("b"))
+    joined = skew_join(left, right, "k", scratch_dir, rows_per_task=1_000)
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.distinct().count() == sum(per_task) == left_rows * right_rows
+    assert max(per_task) < 0.35 * sum(per_task)
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(11)
     edges = [(rnd.randint(1, 40), rnd.randint(100, 160)) for _ in range(70)]

@@ -205,3 +205,20 @@ def test_conflicts_tell_null_from_text_and_empty_extracts_pass(spark, tmp_path):
               for r in quality.quarantine_invalid_rows(spark, root).collect()}
     assert counts["calendar"] == (0, 0) and counts["listings"] == (3, 0)
     assert quality.quarantined_rows(spark, root, "listings").count() == 0
+
+
+def test_publishing_to_the_catalog_replaces_the_earlier_tables(spark, scratch_dir):
+    for run, count in (("first", 3), ("second", 1)):
+        root = write_extracts(spark, f"{scratch_dir}/{run}", {
+            "calendar": [night(1, day) for day in range(count)], "listings": [summary(1)],
+            "listings_details": [detail(1)], "reviews_details": [review(1, 1)]})
+        star.publish_star(spark, root, f"{scratch_dir}/star", namespace="built_mart",
+                          table_format="orc", table_options={"compression": "zlib"})
+    tables = {name: spark.table(f"built_mart.{name}") for name in star.TABLES}
+    assert {name: df.count() for name, df in tables.items()} == dict.fromkeys(star.TABLES, 1)
+    assert all(".zlib." in path and path.endswith(".orc")
+               for path in tables["fact_table"].inputFiles())
+    described = star.describe_tables({"none": tables["dimCalendar"].limit(0)}).collect()
+    assert [(r["position"], r["column_name"], r["row_count"], r["non_null"])
+            for r in described][:2] == [(1, star.DIM_CALENDAR[0], 0, 0),
+                                        (2, star.DIM_CALENDAR[1], 0, 0)]
