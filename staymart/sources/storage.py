@@ -79,7 +79,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-VERSIONS_SCHEMA = "version int, path string"
+VERSIONS_SCHEMA = "version int, path string, merged_files array<string>"
 
 
 def _versions(spark: SparkSession, table: str) -> DataFrame:
@@ -98,7 +98,24 @@ def latest_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
     return (latest[0]["version"], latest[0]["path"]) if latest else (0, None)
 
 
-def record_version(spark: SparkSession, table: str, version: int, path: str) -> None:
-    """List a fully written version as the newest one."""
-    spark.createDataFrame([(version, path)], VERSIONS_SCHEMA).write.mode("append").parquet(
+def record_version(spark: SparkSession, table: str, version: int, path: str,
+                   merged_files: list[str] | None = None) -> None:
+    """List a fully written version as the newest one, with the log files that it merged."""
+    row = (version, path, merged_files or [])
+    spark.createDataFrame([row], VERSIONS_SCHEMA).write.mode("append").parquet(
         f"{table}/versions")
+
+
+def unmerged_rows(spark: SparkSession, table: str, log: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows of ``log`` that no version of ``table`` has merged, and the names of their files.
+
+    ``log`` is a table of files that are added and never changed. Each version lists the files
+    it merged together with itself, so every file counts exactly once, whatever the clocks
+    say and wherever an earlier run stopped. Only the new files are read.
+    """
+    names = {path.rsplit("/", 1)[-1] for path in log.inputFiles()}
+    merged = _versions(spark, table).select(F.explode("merged_files").alias("name"))
+    fresh = sorted(names - {row["name"] for row in merged.toLocalIterator()})
+    if len(fresh) == len(names):
+        return log, fresh
+    return log.where(F.col("_metadata.file_name").isin(fresh)), fresh

@@ -1,13 +1,13 @@
 """Streaming upsert of calendar rows into a table keyed by listing and night.
 
-The stream appends every incoming row with a non-NULL key to a change log, stamped with the
-micro-batch time (recorded in the checkpoint, so a retried batch gets the same stamp). The
-current table is a versioned snapshot that keeps, per (listing_id, date), the row of the
-latest batch, and remembers the latest batch time it has absorbed. Each run merges only the
-log rows stamped after that time: their latest row per key replaces the key's current row
-and new keys are inserted. Rows of one key in the same batch are ordered by their values, so
-the choice is deterministic. The log scan skips older files by their batch-time statistics,
-so a run's cost follows the new changes and the number of keys, not the whole history.
+The stream appends every incoming row with a non-NULL key to a change log. The current table is
+a versioned snapshot with one row per (listing_id, date), and each version lists the log files
+that it merged. A run merges the files that no version lists: their row replaces the key's
+current row, and new keys are inserted. If one run merges several rows of a key, the one of the
+latest micro-batch wins (by its time), and within a batch the greatest by value, so the choice is
+deterministic.
+
+A run reads only new log files, but writes the whole current table.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from staymart.sources import schemas
 from staymart.sources.storage import (job_folder, latest_version, read_table, record_version,
-                                      write_table)
+                                      unmerged_rows, write_table)
 from staymart.streaming.arrivals import run_to_table
 
 CHANGES_SCHEMA = ("listing_id bigint, date date, available string, price string, "
                   "batch_time timestamp")
 KEY = ["listing_id", "date"]
+COLUMNS = [*KEY, "available", "price"]
 
 
 def stream_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -39,33 +40,24 @@ def calendar_changes(calendar: DataFrame) -> DataFrame:
 
 def latest_per_night(changes: DataFrame) -> DataFrame:
     """One row per (listing_id, date): the latest batch's row, ties broken by value."""
-    latest = F.max_by(F.struct("available", "price", "batch_time"),
+    latest = F.max_by(F.struct("available", "price"),
                       F.struct("batch_time", "available", "price"))
-    return (changes.groupBy(*KEY).agg(latest.alias("row"))
-            .select(*KEY, "row.available", "row.price", "row.batch_time"))
+    return changes.groupBy(*KEY).agg(latest.alias("row")).select(*KEY, "row.*")
 
 
 def merge_changes(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
-    """Merge change-log rows newer than the current version into a new version; return it."""
+    """Merge the new files of the change log into a new version of ``table``; return it."""
+    fresh, files = unmerged_rows(spark, table, changes)
     version, path = latest_version(spark, table)
-    if path is None:
-        current = spark.createDataFrame([], CHANGES_SCHEMA)
-        fresh = changes
-    else:
-        current = read_table(spark, path)
-        absorbed = current.agg(F.max("batch_time")).first()[0]
-        # Once a version exists, log rows without a batch time were absorbed by it.
-        if absorbed is None:
-            fresh = changes.where(F.lit(False))
-        else:
-            fresh = changes.where(F.col("batch_time") > absorbed)
-    if fresh.isEmpty():
-        return current
-    updates = latest_per_night(fresh)
-    merged = current.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
+    if path is not None and not files:
+        return read_table(spark, path).select(*COLUMNS)
+    merged = latest_per_night(fresh)
+    if path is not None:
+        current = read_table(spark, path).select(*COLUMNS)
+        merged = current.join(merged.select(*KEY), KEY, "left_anti").unionByName(merged)
     new_path = f"{table}/v{version + 1}"
     write_table(merged, new_path)
-    record_version(spark, table, version + 1, new_path)
+    record_version(spark, table, version + 1, new_path, files)
     return read_table(spark, new_path)
 
 
@@ -75,5 +67,4 @@ def calendar_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     run_to_table(calendar_changes(stream_calendar(spark, root)), f"{folder}/changes",
                  f"{folder}/checkpoint")
     changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{folder}/changes")
-    current = merge_changes(spark, f"{folder}/current", changes)
-    return current.select(*KEY, "available", "price")
+    return merge_changes(spark, f"{folder}/current", changes)

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from staymart.sources import schemas
 from staymart.sources.storage import (job_folder, latest_version, read_table, record_version,
-                                      write_table)
+                                      unmerged_rows, write_table)
 from staymart.streaming.arrivals import run_to_table
 
-MONTHLY_KEYS_SCHEMA = ("listing_id bigint, year int, month int, id bigint, "
-                       "batch_time timestamp")
-COUNTS_SCHEMA = "listing_id bigint, year int, month int, reviews bigint, batch_time timestamp"
+MONTHLY_KEYS_SCHEMA = "listing_id bigint, year int, month int, id bigint"
 MONTH = ["listing_id", "year", "month"]
 
 REVIEWS_MONTHLY_COUNTS_SQL = """
@@ -40,47 +38,32 @@ def first_per_review(reviews: DataFrame) -> DataFrame:
 
 
 def monthly_review_keys(reviews: DataFrame) -> DataFrame:
-    """Each (listing, year, month, review id) once, whatever the delivery order or lateness,
-    stamped with the time of the micro-batch that first saw it."""
+    """Each (listing, year, month, review id) once, whatever the delivery order or
+    lateness."""
     return (reviews.where(F.col("listing_id").isNotNull() & F.col("date").isNotNull()
                           & F.col("id").isNotNull())
             .select("listing_id", F.year("date").alias("year"), F.month("date").alias("month"),
                     "id")
-            .dropDuplicates(["listing_id", "year", "month", "id"])
-            .withColumn("batch_time", F.current_timestamp()))
+            .dropDuplicates(["listing_id", "year", "month", "id"]))
 
 
 def merge_counts(spark: SparkSession, table: str, keys: DataFrame) -> DataFrame:
-    """Add the key-log rows newer than the current counts to them, as a new version.
+    """Add the new files of the key log to the counts in ``table``, as a new version.
 
     Each logged key is a review counted for the first time, so new counts are the old counts
-    plus the per-month counts of the new keys; older log files are skipped by their
-    batch-time statistics.
+    plus the per-month counts of the new keys.
     """
+    fresh, files = unmerged_rows(spark, table, keys)
     version, path = latest_version(spark, table)
-    if path is None:
-        current = spark.createDataFrame([], COUNTS_SCHEMA)
-        fresh = keys
-    else:
-        current = read_table(spark, path)
-        absorbed = current.agg(F.max("batch_time")).first()[0]
-        # Once a version exists, log rows without a batch time were absorbed by it.
-        if absorbed is None:
-            fresh = keys.where(F.lit(False))
-        else:
-            fresh = keys.where(F.col("batch_time") > absorbed)
-    if fresh.isEmpty():
-        return current
-    added = fresh.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("added"),
-                                      F.max("batch_time").alias("added_time"))
-    merged = (current.join(added, MONTH, "full_outer")
-              .select(*MONTH,
-                      (F.coalesce("reviews", F.lit(0)) + F.coalesce("added", F.lit(0)))
-                      .alias("reviews"),
-                      F.greatest("batch_time", "added_time").alias("batch_time")))
+    if path is not None and not files:
+        return read_table(spark, path)
+    counts = fresh.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("reviews"))
+    if path is not None:
+        counts = (read_table(spark, path).unionByName(counts)
+                  .groupBy(*MONTH).agg(F.sum("reviews").alias("reviews")))
     new_path = f"{table}/v{version + 1}"
-    write_table(merged, new_path)
-    record_version(spark, table, version + 1, new_path)
+    write_table(counts, new_path)
+    record_version(spark, table, version + 1, new_path, files)
     return read_table(spark, new_path)
 
 
@@ -103,5 +86,4 @@ def reviews_stream_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     run_to_table(monthly_review_keys(stream_reviews(spark, root)), f"{folder}/keys",
                  f"{folder}/checkpoint")
     keys = spark.read.schema(MONTHLY_KEYS_SCHEMA).parquet(f"{folder}/keys")
-    counts = merge_counts(spark, f"{folder}/monthly_counts", keys)
-    return counts.select(*MONTH, "reviews")
+    return merge_counts(spark, f"{folder}/counts", keys)

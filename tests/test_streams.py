@@ -123,6 +123,23 @@ def test_calendar_upsert_replaces_nights(spark, scratch_dir):
     assert sorted(tuple(r) for r in again.collect()) == expected
 
 
+def test_merges_lose_nothing_when_the_clock_is_set_back(spark, scratch_dir):
+    night = dt.date(2026, 5, 1)
+    log, table = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "nights")
+
+    def change(listing, price, hour):
+        rows = [(listing, night, "t", price, T0 + dt.timedelta(hours=hour))]
+        (spark.createDataFrame(rows, calendar_upsert.CHANGES_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(log))
+        changes = spark.read.schema(calendar_upsert.CHANGES_SCHEMA).parquet(log)
+        merged = calendar_upsert.merge_changes(spark, table, changes)
+        return {r["listing_id"]: r["price"] for r in merged.collect()}
+
+    assert change(1, "$50", 9) == {1: "$50"}
+    assert change(2, "$60", 3) == {1: "$50", 2: "$60"}
+    assert change(1, "$70", 2) == {1: "$70", 2: "$60"}
+
+
 def test_review_store_merge_is_idempotent_and_replaces(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     cols = "listing_id bigint, id bigint, date date, reviewer_id bigint, reviewer_name string, comments string"
