@@ -103,7 +103,8 @@ def quotations(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     items = (benchmark.select(F.col(item_id).alias("item_id"),
                               _shingles(F.col(item_text)).alias("shingles"))
              .where(F.size("shingles") > 0)
-             .withColumn("length", F.size("shingles")).distinct().checkpoint())
+             .withColumn("length", F.size("shingles")).distinct()
+             .withColumn("item", F.monotonically_increasing_id()).checkpoint())
     texts = docs.select(document_key(doc_id, text).alias("document"), F.col(text).alias("text"))
     own = texts.select("document", _shingles(F.col("text")).alias("shingles"))
     table = _bit_table(items)
@@ -130,10 +131,13 @@ def quotations(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     probes = cut.withColumn("print", _fingerprint(F.col("part"))).select(
         "*", F.explode(_blocks(F.col("print"))).alias("block"))
     filed = small_side(items.withColumn("item_print", _fingerprint(F.col("shingles"))).select(
-        "item_id", "length", "item_print", F.col("shingles").alias("item_shingles"),
+        "item", "length", "item_print",
         F.explode(_near_blocks(F.col("item_print"))).alias("block")))
+    described = small_side(items.select("item", "item_id",
+                                        F.col("shingles").alias("item_shingles")))
     close = (probes.join(filed, ["length", "block"])
-             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
+             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+             .select("document", "start", "length", "part", "item").join(described, "item"))
     similarity = let(F.struct(_numbered(F.col("part")).alias("a"),
                               _numbered(F.col("item_shingles")).alias("b")),
                      lambda s: F.size(F.array_intersect(s["a"], s["b"]))

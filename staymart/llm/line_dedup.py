@@ -2,19 +2,20 @@
 
 Only hashes of lines travel. They are range-partitioned by hash and document and sorted by
 position within, so the copies of a very common line lie side by side in as many partitions
-as they need. One pass over each partition finds a line's first place in every document, and
-the partitions' counts are then merged. What comes back for each document is a bitmap of the
-lines to keep, in which stretches without a dropped line take no room.
+as they need. One pass over each partition marks a line's first place in every document, and
+the partitions' counts are then merged. The sorted hashes are stored, so that texts are split
+once and a common line is looked up where its copies lie. What comes back for each document is
+a bitmap of the lines to keep, in which stretches without a dropped line take no room.
 
 A collision of two 64-bit hashes would treat two different lines as one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.llm.tables import document_key, free_name, read
+from staymart.llm.tables import document_key, free_name, read, small_side
 from staymart.llm.text import BLANKS, ascii_lower, let
 
 MIN_DOCUMENTS = 10
@@ -48,13 +49,14 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lines = (docs.select(document_key(doc_id, text).alias("document"),
                          F.posexplode(_hashes(F.col(text), min_chars)).alias("position", "line"))
              .where(F.col("line").isNotNull()))
+    inside = Window.partitionBy("line", "document").orderBy("position")
     ordered = (lines.repartitionByRange("line", "document")
-               .sortWithinPartitions("line", "document", "position"))
-    firsts = ordered.groupBy("line", "document").agg(F.min("position").alias("position"))
-    shared = (firsts.groupBy("line")
-              .agg(F.count(F.lit(1)).alias("documents"),
-                   F.min(F.struct("document", "position")).alias("first"))
-              .where(F.col("documents") >= min_documents).select("line", "first"))
+               .sortWithinPartitions("line", "document", "position")
+               .withColumn("is_first", F.row_number().over(inside) == 1).checkpoint())
+    shared = small_side(ordered.where("is_first").groupBy("line")
+                        .agg(F.count(F.lit(1)).alias("documents"),
+                             F.min(F.struct("document", "position")).alias("first"))
+                        .where(F.col("documents") >= min_documents).select("line", "first"))
     dropped = ordered.join(shared, "line")
     if keep_first:
         dropped = dropped.where(F.struct("document", "position") != F.col("first"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a side of narrow rows is sent to every executor.
+# Rows, and bytes of their values as JSON, up to which a side is sent to every executor.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 
 def read(spark, root: str, table: str) -> DataFrame:
@@ -22,14 +23,17 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Store ``df`` and mark it for broadcast if it has at most ``rows`` rows.
+def small_side(df: DataFrame) -> DataFrame:
+    """Store ``df`` and mark it for broadcast if it is small, by its rows and by its bytes.
 
     Beyond that the join stays a shuffle join, whose large partitions adaptive execution
-    splits. For tables of narrow rows only, since the check counts rows.
+    splits.
     """
     stored = df.checkpoint()
-    return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored
+    if stored.limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS:
+        return stored
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
 
 
 def document_key(doc_id: str, text: str) -> Column:
