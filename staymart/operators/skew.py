@@ -17,6 +17,9 @@ Every other key is a grid of one cell, so a single join serves them all.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +32,23 @@ ROWS_PER_TASK = 500_000
 MOST_TASKS = 50_000
 
 
-def key_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Per key present on both sides: its rows on either side and output rows of the join."""
-    def rows(df, name):
-        return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+def rows_per_key(tables: Sequence[DataFrame], key: str, name: str) -> DataFrame:
+    """Rows that the inner join of ``tables`` has per key, as ``name``, without joining them.
 
-    return (rows(left, "left_rows").join(rows(right, "right_rows"), key)
+    The tables are counted one by one, and the counts of each key multiplied.
+    """
+    counts = [df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(f"_{i}"))
+              for i, df in enumerate(tables)]
+    rows = reduce(mul, [F.col(f"_{i}") for i in range(len(counts))])
+    return reduce(lambda a, b: a.join(b, key), counts).select(key, rows.alias(name))
+
+
+def key_fanout(left: Sequence[DataFrame], right: Sequence[DataFrame], key: str) -> DataFrame:
+    """Per key present on both sides: its rows on either side and output rows of the join.
+
+    Each side is given as the tables whose join it is.
+    """
+    return (rows_per_key(left, key, "left_rows").join(rows_per_key(right, key, "right_rows"), key)
             .withColumn("output", F.col("left_rows") * F.col("right_rows")))
 
 
@@ -47,14 +61,17 @@ def _grid(share: int) -> tuple[Column, Column]:
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
-              rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+              rows_per_task: int = ROWS_PER_TASK,
+              right_tables: Sequence[DataFrame] = ()) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, partitioned by its output size.
 
-    ``work`` is a folder for the per-key counts. Both sides must share no column other
+    ``work`` is a folder for the per-key counts. If ``right`` is itself an inner join on
+    ``key``, name its ``right_tables``, so that it need not run just to be counted. Both sides must share no column other
     than ``key``, and give the same rows each time they are read.
     """
     spark = left.sparkSession
-    fanout = cut_lineage(spark, key_fanout(left, right, key), f"{work}/key_fanout")
+    fanout = cut_lineage(spark, key_fanout([left], right_tables or [right], key),
+                         f"{work}/key_fanout")
     total = fanout.agg(F.sum("output")).first()[0] or 0
     share = max(rows_per_task, math.ceil(total / MOST_TASKS))
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / share))

@@ -13,7 +13,7 @@ from staymart.functions.text import amenity_items, verification_items, words
 from staymart.operators.components import connected_components, smallest_reachable
 from staymart.operators.proximity import pairs_within
 from staymart.operators.runs import date_runs
-from staymart.operators.skew import skew_join
+from staymart.operators.skew import rows_per_key, skew_join
 from staymart.plans.listing_reports import same_name_pairs
 
 
@@ -44,6 +44,16 @@ def test_skew_join_splits_a_hot_key_on_either_side(spark, scratch_dir, left_rows
     assert max(per_task) < 0.35 * sum(per_task)
 
 
+def test_rows_of_a_join_follow_from_its_tables(spark):
+    rnd = random.Random(8)
+    tables = [spark.createDataFrame([(rnd.choice([None, 1, 2, 3, 4]), i) for i in range(size)],
+                                    f"k int, {name} int")
+              for name, size in (("a", 30), ("b", 12), ("c", 6))]
+    joined = tables[0].join(tables[1], "k").join(tables[2], "k").groupBy("k").count()
+    counted = rows_per_key(tables, "k", "rows")
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, joined.collect()))
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(11)
     edges = [(rnd.randint(1, 40), rnd.randint(100, 160)) for _ in range(70)]
