@@ -1,8 +1,8 @@
 """Toxic passages in documents, and a calibrated score for each document.
 
 Words are weighed by how much more often they occur in toxic than in other labelled documents
-(log-odds under a Dirichlet prior). Rare and unseen words are weighed by the beginnings that
-they share with known ones. A passage is a stretch of words whose weights, less a small toll
+(log-odds under a Dirichlet prior, drawn to 0 the less sure they are). Only words that no
+labelled document has are weighed by the known words that begin like them. A passage is a stretch of words whose weights, less a small toll
 per word, add up to more than those of any stretch that it could be extended or cut to. One
 pass over the text finds all of them.
 
@@ -14,7 +14,9 @@ show, which a logistic curve turns into a probability.
 from __future__ import annotations
 
 import math
+import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +26,13 @@ from pyspark.sql import functions as F
 
 from staymart.llm.tables import read
 
-# Bounds of what the model is fitted on and of what it remembers.
+# Bound of what the model is fitted on.
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_BEGINNINGS = 50_000
 SEED = 11
-BEGINNINGS = (3, 4, 5, 6, 7, 8)
-# Least labelled documents that a beginning must occur in, and standard errors that its
-# log-odds must lie from 0.
-MIN_SUPPORT = 5
-MIN_DEVIATIONS = 3.0
+# Letters that an unseen word must share with known ones, and how many words of weight 0 are
+# added to those, so that a single known word lends little.
+LEAST_BEGINNING = 3
+ADDED_WORDS = 3
 # Weight of the prior, as a share of the harmless documents, and toll per word.
 PRIOR_SHARE = 0.05
 TOLL = 0.5
@@ -46,20 +46,34 @@ FOUND = f"n_words int, best double, passages {PASSAGES}"
 
 
 class Weights(dict):
-    """Weight of each word, worked out when it is first met; holds a bounded number of words."""
+    """Weight of each word, worked out when it is first met; holds a bounded number of words.
 
-    def __init__(self, beginnings: dict[str, float]):
+    ``words`` are the known ones in order, so that those with the same beginning are neighbours.
+    """
+
+    def __init__(self, words: list[str], odds: np.ndarray):
         super().__init__()
-        self.beginnings = beginnings
+        self.words, self.odds = words, odds
+        self.sums = np.concatenate([[0.0], np.cumsum(odds)])
 
     def __missing__(self, word: str) -> float:
-        known = [self.beginnings[word[:n]] for n in BEGINNINGS
-                 if n <= len(word) and word[:n] in self.beginnings]
-        weight = max(known, key=abs, default=0.0) - TOLL
+        at = bisect_left(self.words, word)
+        known = at < len(self.words) and self.words[at] == word
+        weight = float(self.odds[at] if known else self._by_beginning(word, at)) - TOLL
         if len(self) < CACHED_WORDS:
             self[word] = weight
         return weight
 
+    def _by_beginning(self, word: str, at: int) -> float:
+        """Mean weight of the known words that share the longest beginning with ``word``."""
+        shared = max((len(os.path.commonprefix([word, near]))
+                      for near in self.words[max(0, at - 1):at + 1]), default=0)
+        if shared < LEAST_BEGINNING:
+            return 0.0
+        first = bisect_left(self.words, word[:shared])
+        end = bisect_left(self.words, word[:shared] + chr(0x10FFFF))
+        return (self.sums[end] - self.sums[first]) / (end - first + ADDED_WORDS)
+
 
 def passages(weights: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring stretches, as first index, last index and sum, in one pass.
@@ -94,44 +108,41 @@ def _chosen(labels: DataFrame, label: str) -> DataFrame:
             .orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS))
 
 
-def fit_beginnings(texts: DataFrame) -> dict[str, float]:
-    """Log-odds of the word beginnings that set toxic texts apart.
+def fit_words(texts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All words of ``texts`` in order, and how strongly each speaks for a toxic text.
 
-    ``texts`` has ``text`` and the ``label`` 1 or 0. A beginning counts once per text.
+    ``texts`` has ``text`` and the ``label`` 1 or 0. A word counts once per text.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    starts = F.array_distinct(F.flatten(F.transform(words, lambda w: F.filter(F.array(
-        *[F.when(F.char_length(w) >= n, F.substring(w, 1, n)) for n in BEGINNINGS]),
-        lambda start: start.isNotNull()))))
     toxic, clean = texts.agg(F.count_if(F.col("label") == 1),
                              F.count_if(F.col("label") != 1)).first()
     if not toxic or not clean:
-        return {}
-    counts = (texts.select("label", F.explode(starts).alias("start")).groupBy("start")
-              .agg(F.count_if(F.col("label") == 1).alias("t"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= MIN_SUPPORT))
+        return [], np.zeros(0)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
+    counts = (texts.select("label", F.explode(words).alias("word")).groupBy("word")
+              .agg(F.count_if(F.col("label") == 1).alias("t"), F.count(F.lit(1)).alias("n")))
     prior = PRIOR_SHARE * clean
     share = F.col("n") / (toxic + clean)
-    # With and without the beginning, among toxic and among other texts.
+    # With and without the word, among toxic and among other texts.
     hits = F.col("t") + prior * share
     misses = toxic - F.col("t") + prior * (1 - share) + 0.5
     others = F.col("n") - F.col("t") + prior * share
     rest = clean - F.col("n") + F.col("t") + prior * (1 - share) + 0.5
     odds = F.log(hits / misses) - F.log(others / rest)
-    deviations = F.abs(odds) / F.sqrt(1 / hits + 1 / misses + 1 / others + 1 / rest)
-    telling = (counts.select("start", odds.alias("odds"), deviations.alias("deviations"))
-               .where(F.col("deviations") >= MIN_DEVIATIONS)
-               .orderBy(F.desc("deviations"), "start").limit(MAX_BEGINNINGS))
-    return {row["start"]: row["odds"] for row in telling.collect()}
+    variance = 1 / hits + 1 / misses + 1 / others + 1 / rest
+    # The expected log-odds if those of all words vary around 0 with variance 1.
+    found = counts.select("word", (odds / (1 + variance)).alias("odds")).toPandas()
+    found = found.sort_values("word")
+    return found["word"].tolist(), found["odds"].to_numpy(float)
 
 
-def find_passages(spark: SparkSession, text: Column, beginnings: dict[str, float]) -> Column:
+def find_passages(spark: SparkSession, text: Column,
+                  known: tuple[list[str], np.ndarray]) -> Column:
     """Struct of the number of words, the best passage's weight and all passages."""
-    shared = spark.sparkContext.broadcast(beginnings)
+    shared = spark.sparkContext.broadcast(known)
 
     @F.pandas_udf(FOUND)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weights = Weights(shared.value)
+        weights = Weights(*shared.value)
         for batch in batches:
             rows = []
             for one in batch:
@@ -201,8 +212,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text",
     chosen = F.broadcast(_chosen(labels, label))
     training = (docs.select("doc_id", F.col(text).alias("text")).join(chosen, "doc_id")
                 .dropDuplicates(["text"]).repartition(spark.sparkContext.defaultParallelism).checkpoint())
-    beginnings = fit_beginnings(training)
-    sample = (training.select("label", find_passages(spark, F.col("text"), beginnings).alias("f"))
+    known = fit_words(training)
+    sample = (training.select("label", find_passages(spark, F.col("text"), known).alias("f"))
               .select("label", "f.n_words", "f.best", "f.passages").checkpoint())
     narrow = sample.select("label", "n_words", "best").toPandas()
     clean = narrow[narrow["label"] != 1]
@@ -210,12 +221,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text",
     evidence = sample.select("label", excess(F.struct("n_words", "best", "passages"), *usual)
                              .alias("x")).toPandas()
     y = (evidence["label"] == 1).to_numpy(float)
-    if beginnings:
+    if known[0]:
         start, slope = _logistic(evidence["x"].to_numpy(float), y)
     else:
         share = float(y.mean()) if len(y) else 0.0
         start, slope = (math.log(share / (1 - share)) if 0 < share < 1 else 40 * (2 * share - 1)), 0.0
-    found = docs.withColumn("passages", find_passages(spark, F.col(text), beginnings))
+    found = docs.withColumn("passages", find_passages(spark, F.col(text), known))
     score = 1 / (1 + F.exp(-(start + slope * excess(F.col("passages"), *usual))))
     return found.withColumn("score", score).withColumn("passages", F.col("passages.passages"))
 

@@ -97,6 +97,20 @@ def test_toxicity_is_learned_and_odd_texts_get_a_score(spark):
     assert none.where("score > 0.01 or score is null").count() == 0
 
 
+def test_harmless_words_that_begin_like_toxic_ones_stay_harmless(spark):
+    rnd = random.Random(4)
+    # Made-up texts: "moron" and "zz" mark the toxic ones, "morocco" and "moral" do not.
+    kinds = [["moron"], ["zz"], ["morocco"], ["moral"], [], []]
+    rows = [(i, prose(rnd, rnd.randint(5, 100), kinds[i % 6])) for i in range(900)]
+    unseen = [(1000, prose(rnd, 40, ["morose"])), (1001, prose(rnd, 40, ["moronic"]))]
+    docs = spark.createDataFrame(rows + unseen, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 6 < 2)) for i in range(600)],
+                                   "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(docs, labels).collect()}
+    assert [i for i in range(600, 900) if (scores[i] >= 0.3) != (i % 6 < 2)] == []
+    assert scores[1000] < 0.3 and scores[1000] <= scores[1001]
+
+
 def test_quality_is_learned_from_both_views(spark):
     rnd = random.Random(5)
     rows = [(i, prose(rnd, 60) if i % 3 else prose(rnd, 60).replace(" ", " | "), "s", "en", 60)
