@@ -2,7 +2,7 @@
 
 A quotation is a stretch of a document as long as the item, in words, that shares most of the
 item's shingles (runs of five words, counted as often as they occur). The search narrows down
-in steps that lose none:
+in steps:
 
 1. A bit table of fixed size holds the hashes of all benchmark shingles. Each document looks
    its own shingles up there; a stretch without any of them has similarity 0.
@@ -10,12 +10,14 @@ in steps that lose none:
    item's size. With at most a few changed words, the best window is among those marked.
 3. Each window gets a SimHash. Fingerprints are cut into blocks, and windows are matched with
    items of their size under all blocks that differ in few bits, which finds every item
-   within the radius.
+   within the radius. The radius is wide enough that similar windows practically never miss it.
 4. The similarity of the shingles themselves decides.
 """
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Size of the bit table, as a power of two, in bits.
 TABLE_BITS = 20
-# Fingerprints within this distance are compared: it keeps all but about one in fifty windows
-# right at the least similarity. Blocks of eight bits then agree but for one bit somewhere.
-RADIUS = 15
+# Fingerprints within this distance are compared. Windows right at the least similarity differ in
+# about ten bits, and hardly one in 100,000 in more than this. Of the eight blocks of such a pair,
+# one at least then differs in no more than two bits.
+RADIUS = 23
 BLOCK_BITS = 8
 WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -82,9 +85,10 @@ def _blocks(fingerprint: Column) -> Column:
 
 
 def _near_blocks(fingerprint: Column) -> Column:
-    """All blocks within ``RADIUS // (64 // BLOCK_BITS)`` = 1 changed bit."""
-    changes = F.array(F.lit(0).cast("long"), *[F.lit(1 << b).cast("long")
-                                               for b in range(BLOCK_BITS)])
+    """All blocks within ``RADIUS // (64 // BLOCK_BITS)`` = 2 changed bits."""
+    bits = [0, *(1 << b for b in range(BLOCK_BITS))]
+    within = {a | b for a, b in combinations_with_replacement(bits, 2)}
+    changes = F.array(*[F.lit(change).cast("long") for change in sorted(within)])
     return F.flatten(F.transform(_blocks(fingerprint), lambda block: F.transform(
         changes, lambda change: F.struct(block["number"].alias("number"),
                                          block["value"].bitwiseXOR(change).alias("value")))))

@@ -201,6 +201,15 @@ def test_quotations_match_plain_search(spark):
     assert none.count() == 0
 
 
+def test_no_quotation_with_a_changed_word_is_lost(spark):
+    items = [" ".join(f"w{i}x{k}" for k in range(49)) for i in range(400)]
+    texts = [item.replace(f"w{i}x24 ", "other ") for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.quotations(table(spark, texts), benchmark).collect()
+    assert sorted((r["document"]["id"], r["item_id"]) for r in found) == [(i, i) for i in range(400)]
+    assert {r["similarity"] for r in found} == {0.8}
+
+
 def test_shards_are_even_and_hold_the_mixture(spark):
     rows = [(i, s, hash((i * 7919, s)) % 10 ** 9) for i, s in enumerate(
         ["big"] * 70 + ["small"] * 17 + [None] * 5 + ["one"])]
