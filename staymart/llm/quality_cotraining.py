@@ -6,25 +6,25 @@ the unlabelled documents that it is most sure of and hands them to the other as
 so that each learns from what only the other can see. At the end both are calibrated on
 labelled documents that neither was trained on, and combined by how much each tells there.
 
-The classifiers are logistic. They are fitted on bounded samples, and their coefficients then
-score all documents as plain column expressions.
+The classifiers are logistic. Spark fits them on all labelled documents and on all that were
+picked, and their coefficients score all documents as plain column expressions.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm.tables import read
 from staymart.llm.text import let, split_words
 
-# Bounds of the samples that the classifiers are fitted on.
-MAX_LABELLED = 20_000
-MAX_UNLABELLED = 20_000
 SEED = 3
 ROUNDS = 4
-# Share of the unlabelled sample that each view labels per round, and the least certainty.
+# Share of the unlabelled documents that each view labels per round, and the least certainty.
 HANDED_SHARE = 0.05
 LEAST_CERTAINTY = 0.95
 HELD_OUT = 0.25
@@ -32,6 +32,8 @@ RIDGE = 1.0
 SOURCE_BUCKETS = 32
 LANGUAGE_BUCKETS = 8
 KEPT_FROM = 0.5
+ROWS_PER_TASK = 50_000
+VIEWS = ("text_view", "metadata_view")
 
 
 def text_view(text: Column) -> Column:
@@ -66,54 +68,51 @@ def metadata_view(source: Column, language: Column, length: Column) -> Column:
 
 
 class Logistic:
-    """Ridge logistic regression on standardised inputs, by Newton's method."""
-
-    def __init__(self, inputs: np.ndarray, labels: np.ndarray):
-        self.mean, spread = inputs.mean(0), inputs.std(0)
-        self.spread = np.where(spread > 1e-9, spread, 1.0)
-        design = self._design(inputs)
-        self.beta = np.zeros(design.shape[1])
-        ridge = RIDGE * np.eye(len(self.beta))
-        ridge[0, 0] = 1e-3
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(design @ self.beta, -30, 30)))
-            curve = (design * (p * (1 - p))[:, None]).T @ design + ridge
-            step = np.linalg.solve(curve, design.T @ (labels - p) - ridge @ self.beta)
-            self.beta += np.clip(step, -5, 5)
-            if np.abs(step).max() < 1e-6:
-                break
-
-    def _design(self, inputs: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(inputs)), (inputs - self.mean) / self.spread])
-
-    def logit(self, inputs: np.ndarray) -> np.ndarray:
-        return np.clip(self._design(inputs) @ self.beta, -30, 30)
+    """Ridge logistic regression on standardised inputs, fitted on all rows with a label."""
+
+    def __init__(self, rows: DataFrame, inputs: Column, label: Column):
+        known = rows.select(array_to_vector(inputs).alias("features"), label.alias("label")).where(
+            F.col("label").isNotNull())
+        n = known.count()
+        # Every step of the fit is a job over all rows, so tiny partitions are put together.
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n // ROWS_PER_TASK)
+        model = LogisticRegression(family="binomial", maxIter=30, regParam=RIDGE / n).fit(
+            known.coalesce(tasks))
+        self.start, self.slopes = float(model.intercept), model.coefficients.toArray().tolist()
+
+    def logit(self, inputs: Column) -> Column:
+        """The logit as a column expression over an array of inputs."""
+        return F.aggregate(F.zip_with(inputs, F.array(*map(F.lit, self.slopes)),
+                                      lambda x, b: x * b), F.lit(self.start), lambda a, x: a + x)
 
     def column(self, inputs: Column) -> Column:
-        """The same logit as a column expression over an array of inputs."""
-        slopes = self.beta[1:] / self.spread
-        start = float(self.beta[0] - slopes @ self.mean)
-        total = F.aggregate(F.zip_with(inputs, F.array(*map(F.lit, slopes.tolist())),
-                                       lambda x, b: x * b), F.lit(start), lambda a, x: a + x)
-        return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))
-
-
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray,
-             unlabelled: tuple[np.ndarray, np.ndarray]) -> tuple[Logistic, Logistic]:
-    """One classifier per view, after ``ROUNDS`` exchanges of confident labels."""
-    given: list[dict[int, float]] = [{}, {}]
-    models = [Logistic(view, labels) for view in views]
-    for _ in range(ROUNDS if len(unlabelled[0]) else 0):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = 1 / (1 + np.exp(-models[teacher].logit(unlabelled[teacher])))
-            sure = np.maximum(p, 1 - p)
-            order = [i for i in np.argsort(-sure, kind="stable") if sure[i] >= LEAST_CERTAINTY
-                     and i not in given[pupil]]
-            for i in order[:max(1, int(HANDED_SHARE * len(p)))]:
-                given[pupil][int(i)] = float(p[i] >= 0.5)
-        models = [Logistic(np.vstack([views[v], unlabelled[v][list(given[v])]]),
-                           np.concatenate([labels, list(given[v].values())])) for v in (0, 1)]
-    return models[0], models[1]
+        """The same, kept within 30 of 0."""
+        return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), self.logit(inputs)))
+
+
+def co_train(rows: DataFrame) -> list[Logistic]:
+    """One classifier per view, after ``ROUNDS`` exchanges of confident labels.
+
+    ``rows`` has both views, ``label`` (NULL if unlabelled) and ``held``, which keeps a labelled
+    row out. Each round looks at all unlabelled rows.
+    """
+    unlabelled = F.col("label").isNull()
+    given = [F.when(~F.col("held"), F.col("label"))] * 2
+    models = [Logistic(rows, F.col(view), given[0]) for view in VIEWS]
+    least = math.log(LEAST_CERTAINTY / (1 - LEAST_CERTAINTY))
+    for _ in range(ROUNDS):
+        logits = [model.logit(F.col(view)) for model, view in zip(models, VIEWS)]
+        # What a view is as sure of as of its surest share, among rows the other has no label for.
+        bars = rows.where(unlabelled).agg(*[F.percentile_approx(
+            F.when(pupil.isNull(), F.abs(logit)).otherwise(F.lit(-1.0)),
+            1 - HANDED_SHARE, 10_000) for logit, pupil in zip(logits, reversed(given))]).first()
+        if bars[0] is None:
+            break
+        picks = [F.when(unlabelled & (F.abs(logit) >= max(bar, least)), (logit > 0).cast("double"))
+                 for logit, bar in zip(logits, bars)]
+        given = [F.coalesce(own, pick) for own, pick in zip(given, reversed(picks))]
+        models = [Logistic(rows, F.col(view), label) for view, label in zip(VIEWS, given)]
+    return models
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
@@ -123,28 +122,23 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") ->
     ``text_logit``, ``metadata_logit`` and ``quality``. With labels of one kind only, or
     none, nothing can be learned, and every document gets the probability 1.
     """
-    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-    order = [F.xxhash64(F.lit(SEED), "doc_id"), F.col("doc_id")]
-    chosen = F.broadcast(known.orderBy(*order).limit(MAX_LABELLED))
-    columns = ["label", "text_view", "metadata_view"]
-    train = docs.join(chosen, "doc_id").select(*columns).toPandas()
-    pool = (docs.join(known, "doc_id", "left_anti").orderBy(*order).limit(MAX_UNLABELLED)
-            .select(*columns[1:]).toPandas())
-    y = (train["label"].to_numpy() == 1).astype(float)
-    if len(set(y)) < 2:
+    known = labels.where(F.col(label).isNotNull()).select(
+        "doc_id", (F.col(label) == 1).cast("double").alias("label"))
+    chance = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(1000)) / 1000
+    rows = (docs.join(known, "doc_id", "left")
+            .select("label", (chance < HELD_OUT).alias("held"), *VIEWS).checkpoint())
+    kinds = {(r["held"], r["label"]) for r in
+             rows.where("label is not null").select("held", "label").distinct().collect()}
+    if len({kind for _, kind in kinds}) < 2:
         return docs.withColumns({"text_logit": F.lit(0.0), "metadata_logit": F.lit(0.0),
                                  "quality": F.lit(1.0)})
-    views = tuple(np.array(train[c].tolist(), float) for c in columns[1:])
-    rest = tuple(np.array(pool[c].tolist(), float) for c in columns[1:])
-    held = np.random.default_rng(SEED).random(len(y)) < HELD_OUT
-    if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
-        held = np.zeros(len(y), bool)
-    models = co_train(tuple(v[~held] for v in views), y[~held], rest)
-    judged = held if held.any() else ~held
-    logits = np.column_stack([m.logit(v[judged]) for m, v in zip(models, views)])
-    combined = Logistic(logits, y[judged])
-    by_view = docs.withColumns({"text_logit": models[0].column(F.col("text_view")),
-                                "metadata_logit": models[1].column(F.col("metadata_view"))})
+    judged = F.col("held")
+    if len(kinds) < 4:
+        rows, judged = rows.withColumn("held", F.lit(False)), F.lit(True)
+    models = co_train(rows)
+    logits = [model.column(F.col(view)) for model, view in zip(models, VIEWS)]
+    combined = Logistic(rows.where(judged), F.array(*logits), F.col("label"))
+    by_view = docs.withColumns(dict(zip(("text_logit", "metadata_logit"), logits)))
     both = combined.column(F.array("text_logit", "metadata_logit"))
     return by_view.withColumn("quality", 1 / (1 + F.exp(-both)))
 

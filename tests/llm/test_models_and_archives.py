@@ -129,6 +129,22 @@ def test_quality_is_learned_from_both_views(spark):
         "quality = 1").count() == 601
 
 
+def test_views_teach_each_other_on_all_unlabelled_documents(spark):
+    # Only the texts of a small source, which has no labels, are clear; the other view must
+    # learn from them that the source is good.
+    small = F.col("id").between(35000, 35003)
+    sign = F.when(F.col("id") % 2 == 0, 1.0).otherwise(-1.0)
+    docs = spark.range(60_000).select(
+        F.col("id").alias("doc_id"),
+        F.array(F.when(small, 9.0).when(F.col("id") < 200, sign).otherwise(0.0)).alias("text_view"),
+        F.array(small.cast("double")).alias("metadata_view"))
+    labels = spark.range(200).select(F.col("id").alias("doc_id"),
+                                     (F.col("id") % 2 == 0).cast("int").alias("quality"))
+    logits = dict(quality_cotraining.score_quality(docs, labels).groupBy(
+        F.col("metadata_view")[0].alias("small")).agg(F.avg("metadata_logit")).collect())
+    assert logits[1.0] > logits[0.0] + 0.5
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL), "rb") as model:
