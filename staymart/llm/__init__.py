@@ -1,8 +1,8 @@
 """Preparation of text corpora for language-model training.
 
 Each module holds one operator that takes DataFrames and returns DataFrames, and a query of
-``(spark, root)`` that applies it to the tables ``documents``, ``pages``, ``benchmark`` and
-``labels`` under ``root``:
+``(spark, root)`` that applies it to the tables ``documents``, ``pages``, ``benchmark``,
+``labels`` and ``embeddings`` under ``root``:
 
     decontamination     find documents that quote benchmark items
     warc_packages       write and range-read WARC archives packed in ZIP files
@@ -14,7 +14,10 @@ Each module holds one operator that takes DataFrames and returns DataFrames, and
     toxicity            toxic passages and a calibrated score per document
     line_dedup          drop lines that many documents share
     simhash_dedup       groups of near-duplicate documents by fingerprint distance
+    spelling_variants   words one edit apart, and the frequent form of each
+    exact_search        the largest inner products of each query vector
+    hard_negatives      close vectors of another label for each anchor and positive
 
 ``text`` and ``tables`` hold the column expressions and joins that they share, ``beta`` the
-empirical prior for rates.
+empirical prior for rates, and ``vector_blocks`` the comparison of vectors in blocks.
 """
