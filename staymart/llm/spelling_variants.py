@@ -1,12 +1,16 @@
 """Groups of words that are spelled almost alike, found by a reduced alphabet.
 
-Every letter is hashed to one of a few symbols. Two words that are one edit apart (a letter
+Every letter is hashed to one of a few symbols, by a table that makes all symbols about equally
+frequent. Two words that are one edit apart (a letter
 inserted, deleted or replaced) have reduced words that are equal or one edit apart as well. So
 all reduced words within one edit of a word are generated, which are few because the alphabet
 is small, and looked up among the reduced words of the vocabulary. What is found is checked on
 the words themselves. The number of symbols follows the size of the vocabulary, so that few
 words share a reduced word however large it is.
 
+Reduced words that no word has are dropped before anything is shuffled, by a table of bits whose
+size is fixed; in a vocabulary too large for it, more of them reach the join, which is exact.
+
 Reduced words travel as 64-bit sums of one random number per place and symbol. The sum of an
 edited word follows from sums over its beginning and its end, so a word of any length costs a
 few numbers per letter.
@@ -14,7 +18,9 @@ few numbers per letter.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +36,8 @@ MIN_COUNT = 5
 # A word counts as a variant of a near word that is at least so many times as frequent.
 TIMES_AS_FREQUENT = 5
 LEAST_SYMBOLS = 4
+# Bits of the table of known reduced words (8 MB).
+KNOWN_BITS = 1 << 26
 # Keys made at a time, beyond those of a single word.
 BLOCK = 1 << 18
 
@@ -51,16 +59,34 @@ def _random(numbers: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def _reduced(words: Sequence[str], symbols: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class Alphabet(NamedTuple):
+    """The symbol of every code point, and the number of symbols."""
+
+    symbol_of: np.ndarray
+    symbols: int
+
+
+def balanced_alphabet(letters: dict[str, int], symbols: int) -> Alphabet:
+    """Give each letter, most frequent first, to the symbol that stands for the fewest so far."""
+    symbol_of = np.zeros(0x110000, np.uint8)
+    loads = [(0, symbol) for symbol in range(symbols)]
+    for letter in sorted(letters, key=lambda x: (-letters[x], x)):
+        load, symbol = heapq.heappop(loads)
+        symbol_of[ord(letter)] = symbol
+        heapq.heappush(loads, (load + letters[letter], symbol))
+    return Alphabet(symbol_of, symbols)
+
+
+def _reduced(words: Sequence[str], alphabet: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of equal length together, by their places, as rows of symbols."""
     lengths = np.array([len(word) for word in words])
     for length in np.unique(lengths):
         places = np.flatnonzero(lengths == length)
-        size = max(1, BLOCK // (2 * symbols * max(1, length)))
+        size = max(1, BLOCK // (2 * alphabet.symbols * max(1, length)))
         for some in np.split(places, range(size, len(places), size)):
             text = "".join([words[i] for i in some]).encode("utf-32-le", "surrogatepass")
-            codes = np.frombuffer(text, np.uint32).astype(np.uint64).reshape(len(some), length)
-            yield some, (_random(codes) % np.uint64(symbols)).astype(np.int64)
+            codes = np.frombuffer(text, np.uint32).reshape(len(some), length)
+            yield some, alphabet.symbol_of[codes]
 
 
 def _place_numbers(places: int, symbols: int) -> np.ndarray:
@@ -68,22 +94,23 @@ def _place_numbers(places: int, symbols: int) -> np.ndarray:
     return _random(np.arange(places * symbols, dtype=np.uint64)).reshape(places, symbols)
 
 
-def reduced_keys(words: Sequence[str], symbols: int) -> np.ndarray:
+def reduced_keys(words: Sequence[str], alphabet: Alphabet) -> np.ndarray:
     """The key of each word's own reduced word."""
     keys = np.zeros(len(words), np.uint64)
-    for some, letters in _reduced(words, symbols):
-        numbers = _place_numbers(letters.shape[1], symbols)
+    for some, letters in _reduced(words, alphabet):
+        numbers = _place_numbers(letters.shape[1], alphabet.symbols)
         keys[some] = numbers[np.arange(letters.shape[1]), letters].sum(axis=1, dtype=np.uint64)
     return keys.view(np.int64)
 
 
-def one_edit_keys(words: Sequence[str], symbols: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def one_edit_keys(words: Sequence[str],
+                  alphabet: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys of each word's reduced word and of all reduced words one edit away, each once.
 
     Yields blocks of word places and keys.
     """
-    for some, letters in _reduced(words, symbols):
-        count, length = letters.shape
+    for some, letters in _reduced(words, alphabet):
+        (count, length), symbols = letters.shape, alphabet.symbols
         places = np.arange(length)
         numbers = _place_numbers(length + 1, symbols)
         own = numbers[places, letters]
@@ -116,23 +143,43 @@ def symbols_for(words: int, letters: int) -> int:
     return symbols
 
 
+def _known(keys: DataFrame) -> np.ndarray:
+    """A table of ``KNOWN_BITS`` bits that has the bit of every key."""
+    bit = F.col("key").bitwiseAND(KNOWN_BITS - 1)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+    filled = (keys.groupBy(F.shiftright(bit, 6).alias("place")).agg(F.bit_or(one).alias("bits"))
+              .toPandas())
+    table = np.zeros(KNOWN_BITS // 64, np.int64)
+    table[filled["place"]] = filled["bits"]
+    return table.view(np.uint64)
+
+
 def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
     """All ordered pairs of words one edit apart: ``id, other, other_n``.
 
-    ``vocabulary`` has distinct words: ``id, word, n``.
+    ``vocabulary`` is stored and has distinct words: ``id, word, n``.
     """
+    letters = vocabulary.select(F.explode(F.split("word", "")).alias("letter")).groupBy("letter")
+    alphabet = balanced_alphabet(dict(letters.count().collect()), symbols)
+
     @F.pandas_udf("long")
     def own_key(words: pd.Series) -> pd.Series:
-        return pd.Series(reduced_keys(words.tolist(), symbols))
+        return pd.Series(reduced_keys(words.tolist(), alphabet))
+
+    filed = vocabulary.select(own_key("word").alias("key"), F.col("id").alias("other_id"),
+                              F.col("word").alias("other"),
+                              F.col("n").alias("other_n")).checkpoint()
+    known = vocabulary.sparkSession.sparkContext.broadcast(_known(filed))
 
     def neighbourhoods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["id"].to_numpy()
-            for places, keys in one_edit_keys(batch["word"].tolist(), symbols):
-                yield pd.DataFrame({"id": ids[places], "key": keys})
+            for places, keys in one_edit_keys(batch["word"].tolist(), alphabet):
+                bits = keys.view(np.uint64) & np.uint64(KNOWN_BITS - 1)
+                there = known.value[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)
+                some = there.astype(bool)
+                yield pd.DataFrame({"id": ids[places[some]], "key": keys[some]})
 
-    filed = vocabulary.select(own_key("word").alias("key"), F.col("id").alias("other_id"),
-                              F.col("word").alias("other"), F.col("n").alias("other_n"))
     looked_up = vocabulary.select("id", "word").mapInPandas(neighbourhoods, "id long, key long")
     found = looked_up.join(filed, "key").where(F.col("id") != F.col("other_id"))
     return (found.join(vocabulary.select("id", "word"), "id")
