@@ -9,7 +9,9 @@ large share of either side sends all of its output through one task.
 key) and stores the keys whose output exceeds one task's share. Each of them is laid out as a
 grid of ``across * down`` cells: left rows are dealt over ``across`` columns and copied to
 every row of the grid, right rows are dealt over ``down`` rows and copied to every column, so
-each pair of matching rows meets in exactly one cell. The grid follows the two counts, which
+each pair of matching rows meets in exactly one cell. Rows are dealt by their number in a stored
+copy of their side, so rows that are equal in every column are spread like any others. The grid
+follows the two counts, which
 keeps the copies few: one row against a million is split on the side of the million only.
 Every other key is a grid of one cell, so a single join serves them all.
 """
@@ -65,9 +67,9 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
               right_tables: Sequence[DataFrame] = ()) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, partitioned by its output size.
 
-    ``work`` is a folder for the per-key counts. If ``right`` is itself an inner join on
-    ``key``, name its ``right_tables``, so that it need not run just to be counted. Both sides must share no column other
-    than ``key``, and give the same rows each time they are read.
+    ``work`` is a folder for the per-key counts, and for both sides if a key has to be split. If ``right`` is itself an inner join on
+    ``key``, name its ``right_tables``, so that it need not run just to be counted. Both sides must
+    share no column other than ``key``, and give the same rows each time they are read.
     """
     spark = left.sparkSession
     fanout = cut_lineage(spark, key_fanout([left], right_tables or [right], key),
@@ -82,15 +84,18 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
     across, down = _grid(share)
     grids = hot.select(key, across.alias("_across"), down.alias("_down"))
 
-    def cells(df: DataFrame, dealt: str, copied: str) -> DataFrame:
+    def cells(df: DataFrame, name: str, dealt: str, copied: str) -> DataFrame:
         """Rows of one side in the cells where they are needed."""
-        place = F.pmod(F.xxhash64(*df.columns), F.coalesce(f"_{dealt}", F.lit(1))).cast("int")
+        # Numbers of stored rows stay the same when a lost task runs again.
+        stored = cut_lineage(spark, df.where(F.col(key).isNotNull()), f"{work}/{name}")
+        numbered = stored.withColumn("_number", F.monotonically_increasing_id())
+        place = F.pmod("_number", F.coalesce(f"_{dealt}", F.lit(1))).cast("int")
         copies = F.sequence(F.lit(0), F.coalesce(f"_{copied}", F.lit(1)) - 1)
-        return (df.where(F.col(key).isNotNull()).join(grids, key, "left")
+        return (numbered.join(grids, key, "left")
                 .select(*df.columns, place.alias(f"_{dealt}"),
                         F.explode(copies).alias(f"_{copied}"))
                 .repartition(parts, key, "_across", "_down"))
 
-    return (cells(left, "across", "down").join(cells(right, "down", "across"),
-                                               [key, "_across", "_down"])
+    return (cells(left, "left", "across", "down")
+            .join(cells(right, "right", "down", "across"), [key, "_across", "_down"])
             .drop("_across", "_down"))

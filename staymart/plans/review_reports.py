@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.text import words
+from staymart.operators.as_of import latest_before
 from staymart.operators.clean import clean_listings, clean_reviews_details
 from staymart.operators.components import connected_components
-from staymart.operators.nights import listing_cities
+from staymart.operators.nights import NIGHTS_SQL, listing_cities, night_status
 from staymart.operators.skew import skew_join
 from staymart.sources.extracts import read_extract
 from staymart.sources.storage import cut_lineage, job_folder
@@ -123,6 +124,32 @@ WHERE r.reviewer_id IS NOT NULL GROUP BY c.city
 """
 
 
+PRICE_AT_REVIEW_SQL = f"""
+WITH reviews AS (SELECT DISTINCT id AS review_id, listing_id, date AS review_date
+                 FROM reviews_details
+                 WHERE id IS NOT NULL AND listing_id IS NOT NULL AND date IS NOT NULL),
+booked AS (SELECT listing_id, date AS night, price FROM ({NIGHTS_SQL}) WHERE status = 'booked')
+SELECT review_id, r.listing_id, review_date, night, price,
+       CAST(review_date - night AS INTEGER) AS days_since
+FROM reviews r ASOF LEFT JOIN booked b ON r.listing_id = b.listing_id AND r.review_date > b.night
+"""
+
+GUEST_COHORTS_SQL = """
+WITH years AS (SELECT DISTINCT reviewer_id, CAST(year(date) AS INTEGER) AS year
+               FROM reviews_details WHERE date IS NOT NULL AND reviewer_id IS NOT NULL),
+guests AS (SELECT reviewer_id, min(year) AS cohort FROM years GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_guests FROM guests GROUP BY 1),
+later AS (SELECT cohort, cohort_guests,
+                 CAST(unnest(range((SELECT max(year) FROM years) - cohort + 1)) AS INTEGER)
+                 AS years_later FROM sizes),
+active AS (SELECT cohort, year - cohort AS years_later, count(*) AS guests
+           FROM years JOIN guests USING (reviewer_id) GROUP BY 1, 2)
+SELECT cohort, years_later, cohort_guests, coalesce(guests, 0) AS active_guests,
+       coalesce(guests, 0) / cohort_guests AS retention
+FROM later LEFT JOIN active USING (cohort, years_later)
+"""
+
+
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_extract(spark, root, "reviews_details")
 
@@ -337,3 +364,40 @@ def guests_also_stayed(spark: SparkSession, root: str) -> DataFrame:
     return (both_ways.select("pair.*", "shared_guests", "similarity")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED)
             .select("listing_id", "rank", "recommended_id", "shared_guests", "similarity"))
+
+
+def price_at_review(spark: SparkSession, root: str) -> DataFrame:
+    """Every review with its listing's latest booked night before it, and that night's price.
+
+    Calendar nights that are free or of unknown status are passed over. Night, price and days are
+    NULL for listings without a booked night before the review.
+    """
+    reviews = (read_extract(spark, root, "reviews_details")
+               .select(F.col("id").alias("review_id"), "listing_id", "date").dropna().distinct())
+    booked = (night_status(read_extract(spark, root, "calendar"))
+              .where(F.col("status") == "booked").select("listing_id", "date", "price"))
+    matched = latest_before(reviews, booked, "listing_id", "date", "stay")
+    return matched.select("review_id", "listing_id", F.col("date").alias("review_date"),
+                          F.col("stay.date").alias("night"), F.col("stay.price").alias("price"),
+                          F.date_diff("date", "stay.date").alias("days_since"))
+
+
+def guest_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many guests of each first-review year were active again in each later year."""
+    years = (read_extract(spark, root, "reviews_details")
+             .select("reviewer_id", F.year("date").alias("year")).dropna().distinct())
+    guests = years.groupBy("reviewer_id").agg(F.min("year").alias("cohort"),
+                                              F.collect_set("year").alias("years"))
+    # A guest has a handful of years, so few rows per cohort and year leave each task.
+    active = (guests.select("cohort", F.explode("years").alias("year"))
+              .groupBy("cohort", "year").agg(F.count(F.lit(1)).alias("active_guests"))
+              .checkpoint())
+    last = active.agg(F.max("year")).scalar()
+    sizes = active.where(F.col("year") == F.col("cohort")).select(
+        "cohort", F.col("active_guests").alias("cohort_guests"))
+    grid = sizes.select("*", F.explode(F.sequence("cohort", last)).alias("year"))
+    found = F.coalesce("active_guests", F.lit(0).cast("long"))
+    return (grid.join(active, ["cohort", "year"], "left")
+            .select("cohort", (F.col("year") - F.col("cohort")).alias("years_later"),
+                    "cohort_guests", found.alias("active_guests"),
+                    (found / F.col("cohort_guests")).alias("retention")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.geo import EARTH_RADIUS_M
 from staymart.functions.text import amenity_items, verification_items, words
+from staymart.operators.as_of import latest_before
 from staymart.operators.components import connected_components, smallest_reachable
 from staymart.operators.proximity import pairs_within
 from staymart.operators.runs import date_runs
@@ -44,6 +46,30 @@ def test_skew_join_splits_a_hot_key_on_either_side(spark, scratch_dir, left_rows
     assert max(per_task) < 0.35 * sum(per_task)
 
 
+def test_skew_join_spreads_equal_rows(spark, scratch_dir):
+    same = spark.range(20_000).select(F.lit(7).alias("k"), F.lit("stock comment").alias("a"))
+    nights = spark.range(50).select(F.lit(7).alias("k"), F.lit(None).cast("int").alias("b"))
+    joined = skew_join(same, nights, "k", scratch_dir, rows_per_task=20_000)
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000
+    assert len(per_task) >= 20 and max(per_task) <= 6 * 20_000
+
+
+def test_as_of_lookup_matches_comparing_all_rows(spark):
+    rnd = random.Random(6)
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    events = [(i, rnd.choice([1, 2, 3]), rnd.choice(days)) for i in range(120)] + [(500, 9, days[3])]
+    facts = [(key, day, rnd.choice([None, 5, 6])) for key in (1, 2) for day in rnd.sample(days, 9)]
+    found = latest_before(spark.createDataFrame(events, "id int, k int, day date"),
+                          spark.createDataFrame(facts, "k int, day date, price int"), "k", "day",
+                          "known")
+    expected = set()
+    for number, key, day in events:
+        before = [f for f in facts if f[0] == key and f[1] < day]
+        expected.add((number, max(before, key=lambda f: f[1]) if before else None))
+    assert {(r["id"], r["known"] and tuple(r["known"])) for r in found.collect()} == expected
+
+
 def test_rows_of_a_join_follow_from_its_tables(spark):
     rnd = random.Random(8)
     tables = [spark.createDataFrame([(rnd.choice([None, 1, 2, 3, 4]), i) for i in range(size)],

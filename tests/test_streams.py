@@ -10,8 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from staymart.plans import star
+from staymart.sources import schemas
+from staymart.sources.extracts import read_extract, write_csv
 from staymart.streaming import arrivals, calendar_upsert, review_store, reviews
-from staymart.streaming.refresh import refresh_on_arrival
+from staymart.streaming.refresh import landing_locator, refresh_on_arrival
+from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 2, 2, 6, 0, tzinfo=UTC)
@@ -209,3 +213,24 @@ def test_refresh_builds_each_published_snapshot_once(spark, scratch_dir):
         run()
     failing.clear()
     assert run() == {"s1", "s3"} and built == ["s1", "s3"]
+
+
+def test_arrival_of_csv_files_publishes_the_star(spark, scratch_dir):
+    """Six CSV files and a marker land; the notice alone leads to seven tables."""
+    landing = os.path.join(scratch_dir, "landing")
+    folder = os.path.join(landing, "landing", "snapshots", "s1")
+    root = data_dir("sf0.001")
+    for name in schemas.EXTRACTS:
+        write_csv(read_extract(spark, root, name), os.path.join(folder, f"{name}.csv"))
+    deliver(landing, "file_arrivals_1.parquet", snapshot_notices(100, "s1", 0), NOTICE_TYPES)
+    target = os.path.join(scratch_dir, "star")
+
+    published = refresh_on_arrival(spark, arrivals.stream_notices(spark, landing),
+                                   os.path.join(scratch_dir, "refresh"),
+                                   landing_locator(landing), target)
+    assert [r["snapshot"] for r in published.collect()] == ["s1"]
+    expected = star.publish_star(spark, root, os.path.join(scratch_dir, "expected"))
+    for name in star.TABLES:
+        rows = spark.read.parquet(f"{target}/{name}").count()
+        assert rows == expected[name].count()
+        assert rows > 0 or name in ("dimReviews", "fact_table")
