@@ -16,7 +16,7 @@ from staymart.sources.extracts import read_extract
 
 DAMPING = 0.85
 # Rounds end once no listing changes by more than this share of itself.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-7
 # Rounds run as one job, between checkpoints.
 ROUNDS_AT_ONCE = 5
 

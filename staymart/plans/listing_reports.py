@@ -19,6 +19,7 @@ from staymart.functions.text import (amenity_items, norm_city, norm_flag, verifi
 from staymart.operators.clean import clean_details
 from staymart.operators.nights import (listing_base_prices, listing_cities,
                                        neighbourhood_listing_prices)
+from staymart.operators.density import density_clusters
 from staymart.operators.proximity import pairs_within
 from staymart.operators.skew import ROWS_PER_TASK, skew_join
 from staymart.sources.extracts import read_extract
@@ -32,6 +33,9 @@ LONG_STAY_NIGHTS = 28
 OUTLIER_RATIO = 5
 # Radius in metres for neighbouring listings.
 NEIGHBOUR_RADIUS_M = 100.0
+# Listings are near each other within this distance, and dense from so many near ones on.
+CLUSTER_RADIUS_M = 1000.0
+CLUSTER_LEAST_NEAR = 3
 # Grid cells per degree for density maps.
 GRID_CELLS_PER_DEGREE = 100
 
@@ -419,6 +423,13 @@ def listings_within_radius(spark: SparkSession, root: str,
             .agg(F.min("distance_m").alias("distance_m")))
 
 
+def listing_clusters(spark: SparkSession, root: str, radius_m: float = CLUSTER_RADIUS_M,
+                     least_near: int = CLUSTER_LEAST_NEAR) -> DataFrame:
+    """Dense clusters of listings, the listings on their borders, and isolated ones."""
+    found = density_clusters(_positions(_details(spark, root)), radius_m, least_near)
+    return found.withColumnRenamed("id", "listing_id")
+
+
 def same_name_pairs(details: DataFrame, work: str,
                     rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Pairs (a < b) of one host's listings sharing a name, trimmed and lower-cased.

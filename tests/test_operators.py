@@ -13,6 +13,7 @@ from staymart.functions.geo import EARTH_RADIUS_M
 from staymart.functions.text import amenity_items, verification_items, words
 from staymart.operators.as_of import latest_before
 from staymart.operators.components import connected_components, smallest_reachable
+from staymart.operators.density import density_clusters
 from staymart.operators.proximity import pairs_within
 from staymart.operators.runs import date_runs
 from staymart.operators.skew import rows_per_key, skew_join
@@ -138,6 +139,59 @@ def test_pairs_within_match_brute_force(spark):
     assert got == expected
 
 
+def plain_clusters(points, radius, least):
+    ids = sorted({p[0] for p in points})
+    places = {i: [p[1:] for p in points if p[0] == i] for i in ids}
+    near = {a: {b for b in ids if a != b and any(_haversine(p, q) <= radius for p in places[a]
+                                                 for q in places[b])} for a in ids}
+    core = {i for i in ids if len(near[i]) >= least}
+    cluster = {}
+    for start in sorted(core):
+        waiting = [start] if start not in cluster else []
+        while waiting:
+            one = waiting.pop()
+            if one not in cluster:
+                cluster[one] = start
+                waiting += near[one] & core
+    found = set()
+    for i in ids:
+        beside = min((cluster[b] for b in near[i] & core), default=None)
+        role = "core" if i in core else "noise" if beside is None else "border"
+        found.add((i, role, cluster.get(i, beside)))
+    return found
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_density_clusters_match_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    points = []
+    # Crowded spots about one radius apart, thin surroundings, and the edges of the map.
+    spots = [(41.15 + 0.0131 * i, -8.61 + 0.004 * (i % 3)) for i in range(7)]
+    spots += [(0.001, 179.999), (-0.001, -179.999), (-33.9, 151.2)]
+    for i in range(260):
+        lat, lon = rnd.choice(spots)
+        spread = rnd.choice([0.0, 0.0015, 0.0015, 0.02])
+        points.append((i, lat + rnd.uniform(-spread, spread), lon + rnd.uniform(-spread, spread)))
+    points += [(5, 10.0, 10.0), (6, 10.001, 10.0), (300, 89.9999, 5.0), (301, 89.9999, -170.0)]
+    points = [(i, lat, (lon + 540) % 360 - 180) for i, lat, lon in points]
+    df = spark.createDataFrame(points, "id long, lat double, lon double").distinct()
+    found = {tuple(r) for r in density_clusters(df, 1000.0, 3).collect()}
+    assert found == plain_clusters(points, 1000.0, 3)
+    assert len({r[2] for r in found}) > 3 and {r[1] for r in found} == {"core", "border", "noise"}
+
+
+def test_clusters_that_touch_at_one_pair_of_points_are_joined(spark):
+    metre = math.degrees(1 / EARTH_RADIUS_M)
+    corner = 700 * metre / 8
+    start = 801.1 * corner
+    # Seen from their first points both groups are 1,030 m apart; one point is nearer.
+    points = [(i, start, 20.0) for i in range(4)] + [(4, start + 60 * metre, 20.0)]
+    points += [(i, start + 1030 * metre, 20.0) for i in range(10, 15)]
+    df = spark.createDataFrame(points, "id long, lat double, lon double")
+    found = {tuple(r) for r in density_clusters(df, 1000.0, 3).collect()}
+    assert found == plain_clusters(points, 1000.0, 3) == {(p[0], "core", 0) for p in points}
+
+
 def test_date_runs(spark):
     import datetime as dt
     d = dt.date(2026, 1, 30)
