@@ -1,10 +1,9 @@
 """Where jobs keep what they write: published tables, streaming checkpoints and lineage cuts.
 
 Every location lives under one shared folder taken from the session. A cluster names it in
-``spark.checkpoint.dir``; when that is unset the SQL warehouse directory is used instead, which
-on a cluster is also shared storage. Nothing here falls back to a machine-local temporary
-folder, so an executor lost mid-job can always be replaced by another one that sees the same
-files.
+``spark.checkpoint.dir``, so an executor lost mid-job can always be replaced by another one that
+sees the same files. Only a session that runs in one process may leave it unset; the SQL warehouse
+directory serves it instead.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|\Z)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
