@@ -80,8 +80,9 @@ def passages(weights: list[float]) -> list[tuple[int, int, float]]:
 
     Each candidate keeps the sums before and after it. A new one is merged with the nearest
     earlier one that began lower, if the stretch from there to here ends higher than it did.
+    Every candidate remembers that earlier one, so none is looked at again and again.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, weight in enumerate(weights):
         before, total = total, total + weight
@@ -91,15 +92,15 @@ def passages(weights: list[float]) -> list[tuple[int, int, float]]:
         k = len(found) - 1
         while k >= 0:
             if found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             elif found[k][3] >= high:
                 break
             else:
-                first, low = found[k][0], found[k][2]
+                first, _, low, _, lower = found[k]
                 del found[k:]
-                k = len(found) - 1
-        found.append((first, i, low, high))
-    return [(first, last, high - low) for first, last, low, high in found]
+                k = lower
+        found.append((first, i, low, high, k))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 def _chosen(labels: DataFrame, label: str) -> DataFrame:
@@ -210,8 +211,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text",
     """
     spark = docs.sparkSession
     chosen = F.broadcast(_chosen(labels, label))
+    # Of equal texts with different labels the largest label counts.
     training = (docs.select("doc_id", F.col(text).alias("text")).join(chosen, "doc_id")
-                .dropDuplicates(["text"]).repartition(spark.sparkContext.defaultParallelism).checkpoint())
+                .groupBy("text").agg(F.max("label").alias("label"))
+                .repartition(spark.sparkContext.defaultParallelism).checkpoint())
     known = fit_words(training)
     sample = (training.select("label", find_passages(spark, F.col("text"), known).alias("f"))
               .select("label", "f.n_words", "f.best", "f.passages").checkpoint())

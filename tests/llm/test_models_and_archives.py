@@ -6,6 +6,7 @@ import io
 import itertools
 import os
 import random
+import time
 import zipfile
 from collections import Counter
 
@@ -79,6 +80,29 @@ def test_passages_match_search_over_all_stretches():
             best(0, len(weights)), default=0)
 
 
+def test_passages_of_long_texts_take_time_in_proportion():
+    """Mostly harmless words with rare toxic ones leave very many candidates."""
+    def seconds(words):
+        weights = [1.0 if i % 3 == 0 else -1.1 for i in range(words)]
+        began = time.process_time()
+        assert len(toxicity.passages(weights)) == (words + 2) // 3
+        return time.process_time() - began
+
+    seconds(10_000)
+    assert seconds(400_000) < 12 * seconds(100_000) + 0.2
+
+
+def test_equal_texts_with_different_labels_count_as_toxic(spark):
+    # Made-up words.
+    texts = [(i, f"{'vile' if i % 2 else 'kind'} word{i % 7}") for i in range(60)]
+    docs = spark.createDataFrame(texts + [(i + 100, t) for i, t in texts], "doc_id long, text string")
+    labels = [(i, i % 2) for i, _ in texts] + [(i + 100, 0) for i, _ in texts]
+    scores = [toxicity.score_documents(docs, spark.createDataFrame(rows, "doc_id long, toxic int"))
+              .orderBy("doc_id").select("score").collect() for rows in (labels, labels[::-1])]
+    assert scores[0] == scores[1]
+    assert scores[0][1]["score"] > 0.5 > scores[0][0]["score"]
+
+
 def prose(rnd, n, more=()):
     words = [rnd.choice(["alpha", "bravo", "delta", "gamma", "kilo", "lima"]) for _ in range(n)]
     return " ".join(words + list(more))
