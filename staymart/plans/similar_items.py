@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.operators.vectors import NOTHING, largest, matrix
+from staymart.operators.vectors import NOTHING, largest, matrix, own_columns
 from staymart.sources.storage import cut_lineage, job_folder, read_table
 
 NEIGHBOURS = 10
@@ -136,7 +136,7 @@ def nearest_in_cells(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     key = [*cell, "block", "part"]
     left = dealt(asked, "parts", "part", "blocks", "block").groupBy(*key)
-    right = dealt(items, "blocks", "block", "parts", "part").groupBy(*key)
+    right = own_columns(dealt(items, "blocks", "block", "parts", "part")).groupBy(*key)
     best = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id")
     return (left.cogroup(right).applyInArrow(_compared, FOUND)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= NEIGHBOURS))
