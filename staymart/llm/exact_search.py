@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.llm.tables import read
-from staymart.llm.vector_blocks import (NOTHING, ROOM, against_blocks, as_table, exact_type,
-                                         largest, matrix, whole_vectors)
+from staymart.llm.vector_blocks import (ROOM, against_blocks, as_table, exact_type,
+                                         whole_vectors)
+from staymart.operators.vectors import NOTHING, largest, matrix
 
 NEIGHBOURS = 5
 SCALE = 256
@@ -64,6 +65,7 @@ def best_in_bucket(queries: pa.Table, bucket: pa.Table, k: int) -> pa.Table:
         scores = sought[some] @ vectors[candidates].T
         scores[query_ids[some][:, None] == ids[candidates]] = NOTHING
         for best, score in largest(scores, k):
+            score = score.astype(np.int64)
             good = (score > NOTHING) & (score >= least[some])
             found.append((query_ids[some][good], ids[candidates][best[good]], score[good]))
 

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.llm.vector_blocks import (NOTHING, ROOM, against_blocks, as_table, exact_type,
-                                         largest, matrix, whole_vectors)
+from staymart.llm.vector_blocks import (ROOM, against_blocks, as_table, exact_type,
+                                         whole_vectors)
+from staymart.operators.vectors import NOTHING, largest, matrix
 
 POSITIVES = 5
 NEGATIVES = 3
@@ -112,7 +113,7 @@ def positives_in_block(anchors: pa.Table, rows: pa.Table, k: int) -> pa.Table:
                     asked.vectors[some].astype(numbers), asked.lengths[some], vectors,
                     block.lengths[same], can_be_best):
                 for best, score in largest(scores[None], k) if len(look) else ():
-                    found.append((asked.ids[some[one]], ids[look[best]], score))
+                    found.append((asked.ids[some[one]], ids[look[best]], score.astype(np.int64)))
     return as_table(POSITIVE, found)
 
 
@@ -149,7 +150,7 @@ def negatives_in_block(anchors: pa.Table, rows: pa.Table, k: int, least_percent:
                 for best, score in largest(fits[None], k) if len(look) else ():
                     if score[0] > NOTHING:
                         found.append((ids[one], positive, positive_score, block.ids[look[best]],
-                                      score))
+                                      score.astype(np.int64)))
     return as_table(NEGATIVE, found)
 
 

@@ -8,13 +8,15 @@ each block of rows in one task, as Arrow tables, so no pairs of rows pass throug
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.operators.vectors import own_columns
+
 ROWS_PER_BLOCK = 8_192
 QUERIES_PER_BLOCK = 32_768
 # Vectors of one band differ in length by this factor at most, so there are a few hundred bands.
@@ -22,8 +24,6 @@ BAND = 1.1
 # Squared lengths from here on could give scores that do not fit 64 bits.
 LONGEST = 2.0 ** 62
 MOST_PARTITIONS = 20_000
-# A score below all others.
-NOTHING = np.iinfo(np.int64).min
 # Room for rounding in bounds; scores themselves are exact.
 ROOM = 1e-9
 
@@ -58,7 +58,7 @@ def against_blocks(queries: DataFrame, rows: DataFrame,
     """
     band = F.floor(F.log(F.greatest("length", F.lit(1.0))) / math.log(BAND)).cast("int")
     number = F.monotonically_increasing_id()
-    banded = rows.withColumn("band", band)
+    banded = own_columns(rows).withColumn("band", band)
     # One entry per band, and their number is bounded by the range of lengths.
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("rows"),
                                        F.max("length").alias("longest")).collect()
@@ -100,27 +100,9 @@ def exact_type(*lengths: np.ndarray) -> type:
     return np.float64 if math.prod(float(some.max()) for some in lengths) < 2 ** 53 else np.int64
 
 
-def largest(scores: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Column and score of the largest, second largest and so on of each line of ``scores``.
-
-    Of equal scores the first column wins. What was returned is overwritten by ``NOTHING``.
-    """
-    lines = np.arange(len(scores))
-    for _ in range(min(k, scores.shape[1])):
-        best = scores.argmax(axis=1)
-        yield best, scores[lines, best].astype(np.int64)
-        scores[lines, best] = NOTHING
-
-
 def as_table(schema: str, found: Sequence[tuple]) -> pa.Table:
     """A table of ``long`` columns, as named in ``schema``, from tuples of arrays or numbers."""
     names = [column.split()[0] for column in schema.split(", ")]
     parts = zip(*found) if found else [()] * len(names)
     return pa.table({name: np.concatenate([np.empty(0, np.int64), *map(np.atleast_1d, column)])
                      for name, column in zip(names, parts)})
-
-
-def matrix(table: pa.Table) -> np.ndarray:
-    """The vectors of a block as rows of whole numbers."""
-    values = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(table.num_rows, -1)

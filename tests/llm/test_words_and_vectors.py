@@ -118,6 +118,7 @@ def test_exact_search_matches_scoring_everything(spark, small_blocks):
     expected = {(q, rank + 1, i, score) for q in vectors if q % 3 == 0
                 for rank, (score, i) in enumerate(ranked(vectors, q)[:4])}
     assert {tuple(r) for r in found.collect()} == expected
+    assert found.count() == len(expected)
     assert exact_search.top_products(stored.where("false"), stored.where("false")).count() == 0
 
 
@@ -137,6 +138,7 @@ def test_hard_negatives_match_scoring_everything(spark, small_blocks):
             expected |= {(anchor, positive, rank + 1, i, score, s)
                          for rank, (s, i) in enumerate(fits[:3])}
     assert {tuple(r) for r in found.collect()} == expected
+    assert found.count() == len(expected)
     assert hard_negatives.hard_negatives(stored, stored.where("false")).count() == 0
 
 
