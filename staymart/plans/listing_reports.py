@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.geo import grid_cell, has_position
-from staymart.functions.money import whole_money_sql
+from staymart.functions.money import whole_money, whole_money_sql
 from staymart.functions.text import (amenity_items, norm_city, norm_flag, verification_items)
 from staymart.operators.clean import clean_details
 from staymart.operators.nights import (listing_base_prices, listing_cities,
                                        neighbourhood_listing_prices)
 from staymart.operators.density import density_clusters
+from staymart.operators.nearest import nearest_points
 from staymart.operators.proximity import pairs_within
 from staymart.operators.skew import ROWS_PER_TASK, skew_join
 from staymart.sources.extracts import read_extract
@@ -36,6 +37,8 @@ NEIGHBOUR_RADIUS_M = 100.0
 # Listings are near each other within this distance, and dense from so many near ones on.
 CLUSTER_RADIUS_M = 1000.0
 CLUSTER_LEAST_NEAR = 3
+# Nearest listings of the same kind that a listing's price is compared with.
+COMPARABLES = 10
 # Grid cells per degree for density maps.
 GRID_CELLS_PER_DEGREE = 100
 
@@ -180,6 +183,29 @@ SELECT listing_a, listing_b, min(distance_m) AS distance_m FROM d
 WHERE distance_m <= {NEIGHBOUR_RADIUS_M} GROUP BY 1, 2
 """
 
+COMPARABLE_LISTINGS_SQL = f"""
+WITH p AS (SELECT DISTINCT id, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon
+           FROM listings_details
+           WHERE id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+             AND NOT (latitude = 0 AND longitude = 0)),
+l AS (SELECT id, max({whole_money_sql('price')}) AS price, max(room_type) AS room_type,
+             max(accommodates) AS accommodates
+      FROM listings_details WHERE id IS NOT NULL GROUP BY id),
+d AS (SELECT a.id, b.id AS other, any_value(a.price) AS price, any_value(b.price) AS other_price,
+             min(2 * 6371008.8 * asin(sqrt(least(1.0,
+               pow(sin(radians(q.lat - p.lat) / 2), 2)
+               + cos(radians(p.lat)) * cos(radians(q.lat))
+                 * pow(sin(radians(q.lon - p.lon) / 2), 2))))) AS distance_m
+      FROM l a JOIN l b ON a.room_type = b.room_type AND a.accommodates = b.accommodates
+                       AND a.id <> b.id AND b.price IS NOT NULL
+      JOIN p ON p.id = a.id JOIN p q ON q.id = b.id GROUP BY a.id, b.id),
+n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(distance_m, 5), other) AS place
+      FROM d)
+SELECT id AS listing_id, any_value(price) AS price, CAST(count(*) AS INTEGER) AS comparables,
+       median(CAST(other_price AS DOUBLE)) AS median_price, max(distance_m) AS farthest_m
+FROM n WHERE place <= {COMPARABLES} GROUP BY id
+"""
+
 DUPLICATE_LISTING_CANDIDATES_SQL = """
 WITH n AS (SELECT DISTINCT id, host_id, lower(trim(name)) AS name FROM listings_details
            WHERE id IS NOT NULL AND host_id IS NOT NULL AND name IS NOT NULL)
@@ -423,6 +449,29 @@ def listings_within_radius(spark: SparkSession, root: str,
             .agg(F.min("distance_m").alias("distance_m")))
 
 
+def comparable_listings(spark: SparkSession, root: str, k: int = COMPARABLES) -> DataFrame:
+    """Each listing's base price beside the median of its ``k`` nearest comparable listings.
+
+    Comparable are priced listings of the same room type and capacity, however far away.
+    Listings without a position or without any comparable one are left out.
+    """
+    details = _details(spark, root)
+    kinds = (details.where(F.col("id").isNotNull()).groupBy("id")
+             .agg(F.max(whole_money("price")).alias("price"), F.max("room_type").alias("room_type"),
+                  F.max("accommodates").alias("accommodates")))
+    placed = _positions(details).join(kinds, "id").checkpoint()
+    near = nearest_points(placed, placed.where(F.col("price").isNotNull()), k,
+                          ["room_type", "accommodates"])
+    prices = placed.select("id", "price").distinct()
+    compared = (near.join(prices.select(F.col("id").alias("id_b"), "price"), "id_b")
+                .groupBy(F.col("id_a").alias("id"))
+                .agg(F.count(F.lit(1)).cast("int").alias("comparables"),
+                     F.median("price").alias("median_price"),
+                     F.max("distance_m").alias("farthest_m")))
+    return compared.join(prices, "id").select(F.col("id").alias("listing_id"), "price",
+                                              "comparables", "median_price", "farthest_m")
+
+
 def listing_clusters(spark: SparkSession, root: str, radius_m: float = CLUSTER_RADIUS_M,
                      least_near: int = CLUSTER_LEAST_NEAR) -> DataFrame:
     """Dense clusters of listings, the listings on their borders, and isolated ones."""

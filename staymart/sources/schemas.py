@@ -80,7 +80,8 @@ EXTRACTS = {
 }
 
 # Extracts of the previous scrape, kept beside the current ones for comparison.
-EARLIER = {"earlier_calendar": CALENDAR, "earlier_listings_details": LISTINGS_DETAILS}
+EARLIER = {"earlier_calendar": CALENDAR, "earlier_listings": LISTINGS,
+           "earlier_listings_details": LISTINGS_DETAILS}
 
 SOURCES = dict(EXTRACTS, file_arrivals=FILE_ARRIVALS, **EARLIER)
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("calendar", "listings", "listings_details", "neighbourhoods", "reviews",
-          "reviews_details", "file_arrivals", "earlier_calendar", "earlier_listings_details")
+          "reviews_details", "file_arrivals", "earlier_calendar", "earlier_listings", "earlier_listings_details")
 
 
 def data_dir(name: str) -> str:
