@@ -1,7 +1,7 @@
 """A quality score for documents, co-trained on two views of them.
 
-One classifier sees only the text, the other only what is known about the document: source,
-language and length. Both start from the same labelled documents. In each round either picks
+One classifier sees only the text, its words and its style; the other only what is known about the
+document: source, language and length. Both start from the same labelled documents. In each round either picks
 the unlabelled documents that it is most sure of and hands them to the other as if labelled,
 so that each learns from what only the other can see. At the end both are calibrated on
 labelled documents that neither was trained on, and combined by how much each tells there.
@@ -15,12 +15,13 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm.tables import read
-from staymart.llm.text import let, split_words
+from staymart.llm.tables import free_name, read
+from staymart.llm.text import ascii_lower, let, split_words
 
 SEED = 3
 ROUNDS = 4
@@ -29,6 +30,7 @@ HANDED_SHARE = 0.05
 LEAST_CERTAINTY = 0.95
 HELD_OUT = 0.25
 RIDGE = 1.0
+WORD_BUCKETS = 128
 SOURCE_BUCKETS = 32
 LANGUAGE_BUCKETS = 8
 KEPT_FROM = 0.5
@@ -36,7 +38,7 @@ ROWS_PER_TASK = 50_000
 VIEWS = ("text_view", "metadata_view")
 
 
-def text_view(text: Column) -> Column:
+def style(text: Column) -> Column:
     """Numbers that describe a text's style: shares of symbols, capitals and repetition."""
     whole = F.coalesce(text, F.lit(""))
     chars = F.greatest(F.char_length(whole), F.lit(1)).cast("double")
@@ -55,6 +57,21 @@ def text_view(text: Column) -> Column:
         F.size(F.array_distinct(n_lines)) / F.size(n_lines).cast("double")))
 
 
+def with_text_view(docs: DataFrame, text: str = "text", name: str = "text_view") -> DataFrame:
+    """Add what a text says and how: the shares of its words by hashed bucket, and its style.
+
+    Words count without regard to the case of A to Z. A NULL or empty text has no words. A
+    column called ``name`` is replaced.
+    """
+    words, counts, shares = (free_name(docs, n) for n in ("words", "counts", "shares"))
+    listed = docs.withColumn(words, split_words(ascii_lower(F.col(text))))
+    counted = HashingTF(numFeatures=WORD_BUCKETS, inputCol=words, outputCol=counts).transform(listed)
+    shared = Normalizer(p=1.0, inputCol=counts, outputCol=shares).transform(counted)
+    said = F.transform(vector_to_array(shares), F.sqrt)
+    return (shared.withColumn(name, F.concat(said, style(F.col(text))).cast("array<float>"))
+            .drop(words, counts, shares))
+
+
 def metadata_view(source: Column, language: Column, length: Column) -> Column:
     """Source and language as indicators of hashed buckets, and the logarithm of the length."""
     def indicators(value: Column, buckets: int) -> Column:
@@ -145,8 +162,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") ->
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, and whether it is good enough to keep."""
-    docs = (read(spark, root, "documents")
-            .select("doc_id", text_view(F.col("text")).alias("text_view"),
+    docs = (with_text_view(read(spark, root, "documents"))
+            .select("doc_id", "text_view",
                     metadata_view(F.col("source"), F.col("lang"), F.col("n_chars"))
                     .alias("metadata_view")).checkpoint())
     scored = score_quality(docs, read(spark, root, "labels"))

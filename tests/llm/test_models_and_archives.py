@@ -140,9 +140,9 @@ def test_quality_is_learned_from_both_views(spark):
     rows = [(i, prose(rnd, 60) if i % 3 else prose(rnd, 60).replace(" ", " | "), "s", "en", 60)
             for i in range(600)] + [(1000, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n long")
-    views = docs.select("doc_id", quality_cotraining.text_view(F.col("text")).alias("text_view"),
-                        quality_cotraining.metadata_view(F.col("source"), F.col("lang"), F.col("n"))
-                        .alias("metadata_view"))
+    views = quality_cotraining.with_text_view(docs).select(
+        "doc_id", "text_view", quality_cotraining.metadata_view(
+            F.col("source"), F.col("lang"), F.col("n")).alias("metadata_view"))
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)],
                                    "doc_id long, quality int")
     scores = {r["doc_id"]: r["quality"]
@@ -153,6 +153,19 @@ def test_quality_is_learned_from_both_views(spark):
         "quality = 1").count() == 601
 
 
+def test_quality_is_learned_from_words_alone(spark):
+    # Both kinds of text have words of the same lengths in lines of the same length.
+    rnd = random.Random(8)
+    kinds = ("evil hate spam junk".split(), "good calm text here".split())
+    rows = [(i, " ".join(rnd.choice(kinds[i % 2] + ["some", "more", "else"]) for _ in range(40)))
+            for i in range(600)]
+    docs = quality_cotraining.with_text_view(spark.createDataFrame(rows, "doc_id long, text string"))
+    views = docs.withColumn("metadata_view", F.array(F.lit(1.0)))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scores = quality_cotraining.score_quality(views, labels).where("doc_id >= 200")
+    assert scores.where((F.col("quality") >= 0.5) == (F.col("doc_id") % 2 == 1)).count() >= 392
+
+
 def test_views_teach_each_other_on_all_unlabelled_documents(spark):
     # Only the texts of a small source, which has no labels, are clear; the other view must
     # learn from them that the source is good.
