@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import io
 import itertools
 import os
@@ -10,6 +12,7 @@ import time
 import zipfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,11 +31,54 @@ def test_archives_round_trip_with_revisits(spark, tmp_path):
     assert len(rows) == len(pages)
     assert {k: r["refers_to"] for k, r in rows.items() if r["record_type"] == "revisit"} == {
         1: 5, 3: 5, None: 5}
-    assert {r["payload_digest"] for k, r in rows.items() if k in (1, 3, 5)} == {
-        rows[5]["payload_digest"]}
+    assert {k: r["payload_digest"] for k, r in rows.items()} == {
+        k: hashlib.sha1((html or "").encode()).hexdigest() for k, _, html in pages}
     assert [rows[k]["payload_bytes"] for k in (1, 4, 7, 9)] == [1200, 0, 5, 1200]
 
 
+def foreign_record(kind, name, body, *fields):
+    """A record as other software writes it; made up for the test."""
+    head = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", *fields,
+            f"Content-Length:{len(body)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+
+def test_packages_of_other_software_are_read_in_full(spark, tmp_path, monkeypatch):
+    answer = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    http = "Content-Type: application/http; msgtype=response"
+    records = [foreign_record("warcinfo", "info", b"software: x"),
+               *[foreign_record("response", f"r{i}", answer + b"%d" % i * 50_000, http,
+                                f"WARC-Target-URI: http://a.example/{i}",
+                                "WARC-Payload-Digest: sha256:00") for i in range(4)],
+               foreign_record("resource", "file", b"\r\n\r\nplain", "Content-Type: text/plain"),
+               foreign_record("revisit", "again", b"", "WARC-Refers-To: <urn:uuid:r1>",
+                              "WARC-Payload-Digest: sha1:" + "AB" * 20)]
+    packed = [gzip.compress(r) for r in records]
+    starts = [0, *itertools.accumulate(map(len, packed))]
+    # The usual index lists answers only, with numbers as text.
+    index = "".join(f'example,a)/{i} 2020010100000{i} {{"url": "http://a.example/{i}", "filename": '
+                    f'"one.warc.gz", "offset": "{starts[i + 1]}", "length": "9"}}\n'
+                    for i in range(4))
+    path = str(tmp_path / "foreign.wacz")
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("archive/one.warc.gz", b"".join(packed))
+        package.writestr("archive/two.warc", b"".join(records))
+        package.writestr("archive/none.warc", b"")
+        package.writestr("indexes/index.cdx.gz", gzip.compress(b"!meta {}\n" + index.encode()))
+        package.writestr("datapackage.json", "{}")
+    monkeypatch.setattr(warc_packages, "SPAN_BYTES", 300)
+    spans = next(warc_packages._spans(iter([pd.DataFrame({"path": [path]})])))
+    assert len(spans) > 3
+    for found in (pd.concat(warc_packages._records(iter([spans]))), warc_packages.read_packages(
+            spark.createDataFrame([(path,)], "path string")).toPandas()):
+        assert len(found) == 2 * len(records)
+        rows = {r.record_id.removeprefix("urn:uuid:"): r for r in found.itertuples()}
+        assert rows["r3"].payload == b"3" * 50_000 and rows["r3"].uri == "http://a.example/3"
+        assert rows["file"].payload == b"\r\n\r\nplain" and rows["info"].record_type == "warcinfo"
+        assert rows["again"].refers_to == "urn:uuid:r1" and rows["again"].payload is None
+        assert rows["again"].payload_sha1 == "ab" * 20 and pd.isna(rows["again"].payload_bytes)
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_members_of_packages(wide):
     data = io.BytesIO()
