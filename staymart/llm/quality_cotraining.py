@@ -30,7 +30,8 @@ HANDED_SHARE = 0.05
 LEAST_CERTAINTY = 0.95
 HELD_OUT = 0.25
 RIDGE = 1.0
-WORD_BUCKETS = 128
+# Every fit holds all views in memory, so buckets are as few as those of sources.
+WORD_BUCKETS = 32
 SOURCE_BUCKETS = 32
 LANGUAGE_BUCKETS = 8
 KEPT_FROM = 0.5
