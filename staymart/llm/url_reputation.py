@@ -1,6 +1,7 @@
 """Allow or block URLs by explicit rules, and by the record of their host where none fits.
 
-A host's record is the share of its pages that turned out bad. Hosts with few pages say
+A host's record is the share of its pages that turned out bad. Pages have no labels of their own:
+their outcome is what the words they show tell, by documents whose quality is labelled. Hosts with few pages say
 little for themselves, so their rate is shrunk towards that of their registered domain, which
 is shrunk towards that of its suffix, and that towards the rate of all pages. How strongly
 each level holds on to the one above it is estimated from how much the groups on that level
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from staymart.llm.beta import fitted_prior, lower_bound, posterior_rate
 from staymart.llm.tables import free_name, read, small_side
 from staymart.llm.text import ascii_lower
+from staymart.llm.word_evidence import bucket_weights, buckets_of, evidence
 
 # Host, path and verdict. A rule also holds for subdomains and for longer paths.
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"),
@@ -28,12 +30,11 @@ MAX_BAD_RATE = 0.5
 DEVIATIONS = 2.0
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-# Pages are bad if they show hardly any words or if their words are strewn with symbols.
-MIN_PAGE_WORDS = 20
-MAX_SYMBOLS_PER_WORD = 0.5
+# Bound of what the outcome of pages is learned from.
+MAX_TRAINING_DOCUMENTS = 20_000
+SEED = 7
 MARKUP = r"(?s)<(?:script|style)\b.*?</(?:script|style)>|<[^>]*>|&\w+;"
-WORD = r"\p{L}+"
-SYMBOL = r"[#*$%|~^]"
+NUMERIC_HOST = r"^\[|^\d+(\.\d+){3}$"
 
 
 def host_of(url: Column) -> Column:
@@ -60,21 +61,39 @@ def matching_rule(host: Column, path: Column,
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def registered_domain(host: Column) -> Column:
+def registered_domain(host: Column, shared_names: Sequence[str] = SHARED_NAMES) -> Column:
     """The part of a host name that its owner registered: two labels, or three under a
-    country's shared names such as ``co.uk``."""
-    labels = F.split(host, r"\.")
+    country's shared names such as ``co.uk``. User names and ports are no part of it, and a
+    numeric address is left whole."""
+    name = F.regexp_replace(host, r"^.*@|:\d*$", "")
+    labels = F.split(name, r"\.")
     shared = (F.length(F.element_at(labels, -1)) == 2) & F.get(
-        labels, F.size(labels) - 2).isin(*SHARED_NAMES)
-    return F.call_function("substring_index", host, F.lit("."), F.when(shared, -3).otherwise(-2))
+        labels, F.size(labels) - 2).isin(*shared_names)
+    return F.when(name.rlike(NUMERIC_HOST), name).otherwise(
+        F.call_function("substring_index", name, F.lit("."), F.when(shared, -3).otherwise(-2)))
 
 
-def is_bad_page(html: Column) -> Column:
-    """Whether a page has too few words or too many symbols among them; NULL pages are bad."""
-    shown = F.regexp_replace(F.coalesce(html, F.lit("")), MARKUP, " ")
-    words = F.regexp_count(shown, F.lit(WORD))
-    symbols = F.regexp_count(shown, F.lit(SYMBOL))
-    return (words < MIN_PAGE_WORDS) | (symbols > MAX_SYMBOLS_PER_WORD * words)
+def page_outcomes(pages: DataFrame, labelled: DataFrame, url: str = "url",
+                  html: str = "html") -> DataFrame:
+    """``host`` and the outcome ``bad`` of every page, for :func:`bad_hosts`.
+
+    ``labelled`` has ``text`` and the boolean ``bad``. Pages that show no words are bad.
+    """
+    shown = F.regexp_replace(F.coalesce(F.col(html), F.lit("")), MARKUP, " ")
+    weights = bucket_weights(labelled, "text", "bad").checkpoint().scalar()
+    read_once = pages.select(host_of(F.col(url)).alias("host"), buckets_of(shown).alias("buckets"),
+                             weights.alias("weights"))
+    return read_once.select("host", ((F.size("buckets") == 0)
+                                     | (evidence(F.col("buckets"), F.col("weights")) > 0)).alias("bad"))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with a quality label, as ``text, bad``: at most ``MAX_TRAINING_DOCUMENTS`` labels,
+    chosen by hash."""
+    chosen = (labels.where(F.col("quality").isNotNull())
+              .select("doc_id", (F.col("quality") != 1).alias("bad"))
+              .orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id").limit(MAX_TRAINING_DOCUMENTS))
+    return docs.select("doc_id", "text").join(small_side(chosen), "doc_id").select("text", "bad")
 
 
 def _shrunk(groups: DataFrame, above: DataFrame | None = None, key: str = "") -> DataFrame:
@@ -88,7 +107,8 @@ def _shrunk(groups: DataFrame, above: DataFrame | None = None, key: str = "") ->
 
 
 def bad_hosts(outcomes: DataFrame, max_rate: float = MAX_BAD_RATE,
-              deviations: float = DEVIATIONS) -> DataFrame:
+              deviations: float = DEVIATIONS,
+              shared_names: Sequence[str] = SHARED_NAMES) -> DataFrame:
     """Hosts to block, with their shrunk rate: ``host, rate``.
 
     ``outcomes`` has a row per judged page: ``host`` and the boolean ``bad``. Rows without a
@@ -100,8 +120,10 @@ def bad_hosts(outcomes: DataFrame, max_rate: float = MAX_BAD_RATE,
     hosts = (outcomes.where((F.col("host") != "") & F.col("bad").isNotNull())
              .groupBy("host").agg(F.count_if("bad").cast("double").alias("bad"),
                                   F.count(F.lit(1)).cast("double").alias("pages"))
-             .withColumn("domain", registered_domain(F.col("host")))
-             .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")).checkpoint())
+             .withColumn("domain", registered_domain(F.col("host"), shared_names))
+             .withColumn("suffix", F.when(
+                 F.col("domain").rlike(NUMERIC_HOST), "").otherwise(
+                     F.regexp_replace("domain", r"^[^.]*\.", ""))).checkpoint())
     domains = sums(hosts, "domain", "suffix")
     suffixes = _shrunk(sums(domains, "suffix"))
     shrunk = _shrunk(domains, suffixes, "suffix")
@@ -135,6 +157,7 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, url: str = "url",
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict for every page, by rules and host records."""
     pages = read(spark, root, "pages")
-    outcomes = pages.select(host_of(F.col("url")).alias("host"), is_bad_page(F.col("html")).alias("bad"))
+    outcomes = page_outcomes(pages, labelled_documents(read(spark, root, "documents"),
+                                                       read(spark, root, "labels")))
     return judge_urls(pages.select("page_id", "url"), bad_hosts(outcomes)).select(
         "page_id", "host", "path", "rule", "verdict")

@@ -109,6 +109,33 @@ def test_urls_follow_the_longest_rule_then_the_hosts_record(spark):
     assert found == urls
 
 
+def test_hosts_are_blocked_for_what_their_pages_show(spark):
+    rnd = random.Random(4)
+    good, bad = "calm text here reads well".split(), "junk *** buy %%% now".split()
+    labelled = spark.createDataFrame(
+        [(" ".join(rnd.choices(bad if i % 4 == 0 else good, k=30)), i % 4 == 0) for i in range(200)]
+        + [(None, True), ("calm", None)], "text string, bad boolean")
+    hosts = {"spam.org:80": 1.0, "fine.org": 0.1, "10.0.0.1": 1.0, "10.0.0.2": 0.0}
+    pages = [(f"http://{host}/{i}", f"<style>junk</style><p>{' '.join(rnd.choices(words, k=20))}</p>")
+             for host, rate in hosts.items() for i in range(60)
+             for words in [bad if i < 60 * rate else good]]
+    outcomes = url_reputation.page_outcomes(spark.createDataFrame(
+        pages + [(None, None), ("http://e.org", "")], "url string, html string"), labelled)
+    rates = dict(outcomes.groupBy("host").agg(F.avg(F.col("bad").cast("int"))).collect())
+    assert rates == {**hosts, "": 1.0, "e.org": 1.0}
+    blocked = {r["host"] for r in url_reputation.bad_hosts(outcomes).collect()}
+    assert blocked == {"spam.org:80", "10.0.0.1"}
+
+
+def test_registered_domains(spark):
+    hosts = {"a.b.example.com": "example.com", "x.shop.co.uk:8080": "shop.co.uk",
+             "me@www.example.com:1": "example.com", "10.0.0.1:80": "10.0.0.1", "[::1]": "[::1]",
+             "localhost": "localhost", "": ""}
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select(
+        "host", url_reputation.registered_domain(F.col("host")))
+    assert dict(found.collect()) == hosts
+
+
 def test_passages_match_search_over_all_stretches():
     rnd = random.Random(2)
     for _ in range(300):
