@@ -26,23 +26,35 @@ def buckets_of(text: Column) -> Column:
 def bucket_weights(texts: DataFrame, text: str, label: str) -> DataFrame:
     """One row with the array ``weights``, by bucket, learned from the boolean ``label``.
 
-    Rows without a label are left out. If only one kind is labelled, no bucket has a weight.
+    Rare buckets are drawn towards a weight of 0. The last weight is that of the label itself: how
+    much more frequent it is than its opposite. Rows without a label are left out. If only one
+    kind is labelled, all weights are 0.
     """
+    marked = F.concat(buckets_of(F.col(text)), F.array(F.lit(BUCKETS)))
     counts = (texts.where(F.col(label).isNotNull())
-              .select(F.col(label).alias("label"), F.explode(buckets_of(F.col(text))).alias("bucket"))
+              .select(F.col(label).alias("label"), F.explode(marked).alias("bucket"))
               .groupBy("bucket").agg(F.count_if("label").alias("yes"),
                                      F.count_if(~F.col("label")).alias("no")))
-    every = (texts.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    every = (texts.sparkSession.range(BUCKETS + 1).select(F.col("id").cast("int").alias("bucket"))
              .join(counts, "bucket", "left").fillna(0, ["yes", "no"]))
-    found = every.agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"),
+    is_word = F.col("bucket") < BUCKETS
+    found = every.agg(F.sum(F.when(is_word, F.col("yes"))).alias("yes"),
+                      F.sum(F.when(is_word, F.col("no"))).alias("no"),
                       F.array_sort(F.collect_list(F.struct("bucket", "yes", "no"))).alias("rows"))
-    weight = F.transform("rows", lambda b: F.log((b["yes"] + 1) / (F.col("yes") + BUCKETS))
-                         - F.log((b["no"] + 1) / (F.col("no") + BUCKETS)))
-    none = F.array_repeat(F.lit(0.0), BUCKETS)
-    return found.select(F.when((F.col("yes") > 0) & (F.col("no") > 0), weight)
+
+    def weight(b: Column) -> Column:
+        usual = (b["yes"] + b["no"]) * BUCKETS / (F.col("yes") + F.col("no"))
+        word = (F.log((b["yes"] + usual) / (F.col("yes") + BUCKETS))
+                - F.log((b["no"] + usual) / (F.col("no") + BUCKETS)))
+        return F.coalesce(F.when(b["bucket"] < BUCKETS, F.when(usual > 0, word))
+                          .otherwise(F.log(b["yes"] / b["no"])), F.lit(0.0))
+
+    none = F.array_repeat(F.lit(0.0), BUCKETS + 1)
+    return found.select(F.when((F.col("yes") > 0) & (F.col("no") > 0), F.transform("rows", weight))
                         .otherwise(none).alias("weights"))
 
 
 def evidence(buckets: Column, weights: Column) -> Column:
-    """Sum of the weights of ``buckets``: above 0 if they speak for the label."""
-    return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(weights, b))
+    """Log-odds of the label for a text with these ``buckets``."""
+    return F.aggregate(buckets, F.get(weights, F.lit(BUCKETS)),
+                       lambda total, b: total + F.get(weights, b))
