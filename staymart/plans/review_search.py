@@ -1,25 +1,29 @@
 """Full-text search over review comments, by an inverted index and BM25 relevance.
 
 The index is two tables. ``postings`` has one row per word and review, sorted by word, so that
-a search reads only the parts of files that hold its words. ``size`` has the number of reviews
-and their mean length. Comments are read once, to build them.
+a search reads only the parts of files that hold its words. ``size`` has the number of reviews,
+their mean length and the number of postings. Comments are read once, to build them; a third
+table, ``reviews``, keeps the counted words of each review in between.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.text import words
-from staymart.sources.storage import cut_lineage, job_folder, read_table
+from staymart.sources.storage import cut_lineage, job_folder, read_table, write_table
 
 PHRASES = ("quiet bright location", "walk to the station", "late arrival keys",
            "smooth communication")
 RESULTS = 10
 # BM25: how soon repetitions of a word stop counting, and how much long texts are held back.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+# Rows of postings that one task sorts or adds up, so that its memory doesn't grow with the reviews.
+POSTINGS_PER_TASK = 2_000_000
 
 REVIEW_SEARCH_SQL = rf"""
 WITH texts AS (SELECT id, max(comments) AS comments FROM reviews_details
@@ -44,6 +48,24 @@ SELECT phrase, CAST(rank AS INTEGER) AS rank, id AS review_id, score FROM ranked
 """
 
 
+def _tasks(spark: SparkSession, postings: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(postings / POSTINGS_PER_TASK))
+
+
+def _starts(ordered: Column) -> Column:
+    """Where each distinct word begins in a sorted array."""
+    return F.filter(F.sequence(F.lit(0), F.size(ordered) - 1),
+                    lambda at: (at == 0) | (F.get(ordered, at) != F.get(ordered, at - 1)))
+
+
+def _counted(ordered: Column, starts: Column) -> Column:
+    """The distinct words of a sorted array, each with the times it occurs."""
+    return F.transform(starts, lambda start, place: F.struct(
+        F.get(ordered, start).alias("word"),
+        (F.coalesce(F.get(starts, place + 1), F.size(ordered)) - start).cast("long")
+        .alias("times")))
+
+
 def build_index(reviews: DataFrame, folder: str) -> None:
     """Index the comments of ``reviews`` under ``folder``, replacing an earlier index.
 
@@ -51,19 +73,24 @@ def build_index(reviews: DataFrame, folder: str) -> None:
     without a word are not indexed.
     """
     spark = reviews.sparkSession
+    # Words are counted within their review, so no task holds the words of many reviews.
     texts = (reviews.where(F.col("comments").isNotNull()).groupBy("id")
              .agg(F.max("comments").alias("comments"))
-             .select("id", words("comments").alias("words"))
-             .withColumn("length", F.size("words")).where(F.col("length") > 0))
-    postings = (texts.select("id", "length", F.explode("words").alias("word"))
-                .groupBy("word", "id", "length").agg(F.count(F.lit(1)).alias("times")))
+             .select("id", F.sort_array(words("comments")).alias("words"))
+             .withColumn("length", F.size("words")).where(F.col("length") > 0)
+             .withColumn("starts", _starts(F.col("words")))
+             .select("id", "length", _counted(F.col("words"), F.col("starts")).alias("counted")))
+    stored = cut_lineage(spark, texts, f"{folder}/reviews")
+    size = cut_lineage(spark, stored.agg(F.count(F.lit(1)).alias("reviews"),
+                                         F.avg("length").alias("mean_length"),
+                                         F.sum(F.size("counted")).alias("postings")),
+                       f"{folder}/size")
+    parts = _tasks(spark, size.first()["postings"] or 0)
+    postings = stored.select("id", "length", F.inline("counted")).select("word", "id", "length",
+                                                                         "times")
     # A frequent word spans several files, since ids divide it further.
-    stored = cut_lineage(spark, postings.repartitionByRange("word", "id")
-                         .sortWithinPartitions("word", "id"), f"{folder}/postings")
-    lengths = stored.agg(F.sum("times").alias("words"),
-                         F.count_distinct("id").alias("reviews"))
-    cut_lineage(spark, lengths.select("reviews", (F.col("words") / F.col("reviews"))
-                                      .alias("mean_length")), f"{folder}/size")
+    write_table(postings.repartitionByRange(parts, "word", "id")
+                .sortWithinPartitions("word", "id"), f"{folder}/postings")
 
 
 def search(spark: SparkSession, folder: str, phrases: Sequence[str],
@@ -81,14 +108,20 @@ def search(spark: SparkSession, folder: str, phrases: Sequence[str],
     postings = read_table(spark, f"{folder}/postings").where(F.col("word").isin(sought))
     size = read_table(spark, f"{folder}/size")
     reviews, mean = (size.select(name).scalar() for name in ("reviews", "mean_length"))
+    # One row per word of a request.
+    rows = (asked.join(postings.groupBy("word").agg(F.count(F.lit(1)).alias("with_word")), "word")
+            .select("phrase", "word", "with_word").collect())
+    held = spark.createDataFrame(rows, "phrase string, word string, with_word long")
     count = F.col("with_word")
-    weights = (postings.groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-               .select("word", F.log(1 + (reviews - count + 0.5) / (count + 0.5)).alias("weight")))
+    weights = held.select("phrase", "word",
+                          F.log(1 + (reviews - count + 0.5) / (count + 0.5)).alias("weight"))
     held_back = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / mean)
     relevance = F.col("weight") * (SATURATION + 1) * F.col("times") / (F.col("times") + held_back)
-    scores = (postings.join(asked.join(weights, "word"), "word")
-              .groupBy("phrase", F.col("id").alias("review_id"))
-              .agg(F.round(F.sum(relevance), 6).alias("score")))
+    parts = _tasks(spark, sum(row["with_word"] for row in rows))
+    scores = (postings.join(F.broadcast(weights), "word")
+              .select("phrase", F.col("id").alias("review_id"), relevance.alias("relevance"))
+              .repartition(parts, "review_id").groupBy("phrase", "review_id")
+              .agg(F.round(F.sum("relevance"), 6).alias("score")))
     best = Window.partitionBy("phrase").orderBy(F.desc("score"), "review_id")
     return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= results)
             .select("phrase", "rank", "review_id", "score"))

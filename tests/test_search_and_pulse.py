@@ -94,6 +94,20 @@ def test_review_index_answers_further_phrases(spark, scratch_dir):
                    ("ÉLÉGANT quiet", 2): 2, ("ÉLÉGANT quiet", 3): 1}
 
 
+def test_review_index_bounds_the_postings_of_a_task(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(review_search, "POSTINGS_PER_TASK", 100)
+    # Made-up comments: every review has two words of its own, one of them twice, and a common one.
+    reviews = spark.range(2000).selectExpr(
+        "id", "translate(concat_ws(' ', 'a', id || 'x', id || 'y', id || 'x'), '0123456789', "
+              "'bcdefghijk') AS comments")
+    review_search.build_index(reviews, scratch_dir)
+    postings = spark.read.parquet(f"{scratch_dir}/postings")
+    assert sorted(tuple(r) for r in postings.groupBy("times").count().collect()) == [(1, 4000),
+                                                                                     (2, 2000)]
+    files = postings.groupBy("_metadata.file_name").count()
+    assert files.agg({"count": "max"}).first()[0] <= 300
+
+
 def test_daily_summaries_answer_any_range_and_grow_by_day(spark, scratch_dir):
     rnd = random.Random(9)
     start = dt.date(2025, 1, 1)
