@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.operators.vectors import NOTHING, largest, matrix, own_columns
@@ -33,8 +33,12 @@ SAMPLE_PER_CELL = 100
 # Items whose exact neighbours tell how many cells to search, and the share to be found there.
 MEASURED = 400
 WANTED_SHARE = 0.95
-# Items on either side of one comparison task; larger cells are split.
-BLOCK = 8_192
+# Items on either side of one comparison task, and their components, at most.
+BLOCK, BLOCK_COMPONENTS = 65_536, 4_194_304
+# Smaller sides than this are not split just to keep more tasks busy.
+SMALL_BLOCK = 2_048
+# Similarities that a task holds at once.
+SCORES = 4_194_304
 # Decimals of a similarity; beyond them equal vectors can differ by rounding.
 DECIMALS = 12
 FOUND = "id long, neighbour_id long, similarity double, home int"
@@ -97,48 +101,98 @@ def with_cells(vectors: DataFrame, centres: dict[int, np.ndarray], count: int) -
 
 
 def _compared(queries: pa.Table, items: pa.Table) -> pa.Table:
-    """The best ``NEIGHBOURS`` of a block of items for each query."""
+    """The best ``NEIGHBOURS`` of a block of items for each query, from the cells it names."""
     if not queries.num_rows or not items.num_rows:
         return pa.table({})
-    order = np.argsort(items.column("id").to_numpy(), kind="stable")
-    ids, homes = (items.column(name).to_numpy()[order] for name in ("id", "home"))
-    vectors = matrix(items)[order].T
+    ids, homes, cells = (items.column(name).to_numpy() for name in ("id", "home", "cell"))
+    order = np.lexsort((ids, cells))
+    ids, homes, cells, vectors = ids[order], homes[order], cells[order], matrix(items)[order]
     asked, sought = queries.column("id").to_numpy(), matrix(queries)
-    found = []
-    for start in range(0, len(asked), 512):
-        some = asked[start:start + 512]
-        scores = np.round(sought[start:start + 512] @ vectors, DECIMALS)
-        scores[some[:, None] == ids] = NOTHING
-        for best, score in largest(scores, NEIGHBOURS):
-            real = score > NOTHING
-            found.append((some[real], ids[best[real]], score[real], homes[best[real]]))
-    names = ("id", "neighbour_id", "similarity", "home")
-    return pa.table(dict(zip(names, map(np.concatenate, zip(*found)))))
+    named = queries.column("cells").combine_chunks()
+    searched = named.flatten().to_numpy()
+    by_cell = np.argsort(searched, kind="stable")
+    searched = searched[by_cell]
+    askers = np.repeat(np.arange(len(asked)), named.value_lengths().to_numpy())[by_cell]
+
+    scores = np.full((len(asked), NEIGHBOURS), float(NOTHING))
+    places = np.zeros((len(asked), NEIGHBOURS), np.int64)
+    for cell in np.unique(cells):
+        first, end = np.searchsorted(cells, [cell, cell + 1])
+        here = askers[slice(*np.searchsorted(searched, [cell, cell + 1]))]
+        step = max(1, SCORES // (end - first))
+        for start in range(0, len(here), step):
+            some = here[start:start + step]
+            new = np.round(sought[some] @ vectors[first:end].T, DECIMALS)
+            new[asked[some][:, None] == ids[first:end]] = NOTHING
+            best, score = (np.stack(side, axis=1) for side in zip(*largest(new, NEIGHBOURS)))
+            score, best = np.hstack([scores[some], score]), np.hstack([places[some], best + first])
+            kept = np.lexsort((ids[best], -score), axis=1)[:, :NEIGHBOURS]
+            scores[some] = np.take_along_axis(score, kept, axis=1)
+            places[some] = np.take_along_axis(best, kept, axis=1)
+    real = scores > NOTHING
+    found = places[real]
+    return pa.table({"id": np.repeat(asked, real.sum(axis=1)), "neighbour_id": ids[found],
+                     "similarity": scores[real], "home": homes[found]})
+
+
+def _layout(queries: DataFrame, items: DataFrame) -> DataFrame:
+    """How the vectors of each size are dealt over tasks: ``size, parts, block, before``.
+
+    Items stand in a row, cell after cell; ``before`` counts those before each cell, and every
+    ``block`` of them is compared together. Queries are dealt over ``parts``. Blocks are as large
+    as a task can hold, since every vector is copied once for each block of the other side.
+    """
+    spark = items.sparkSession
+    enough = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+
+    def pieces(count: int, size: int) -> int:
+        most = max(1, min(BLOCK, BLOCK_COMPONENTS // max(size, 1)))
+        return max(math.ceil(count / most), min(enough, math.ceil(count / SMALL_BLOCK)))
+
+    cells: dict[int, dict[int, int]] = {}
+    for size, cell, count in items.groupBy("size", "cell").count().collect():
+        cells.setdefault(size, {})[cell] = count
+    rows = []
+    for size, asked in queries.groupBy("size").count().collect():
+        if size in cells:
+            counts = [cells[size].get(cell, 0) for cell in range(max(cells[size]) + 1)]
+            before = [0, *map(int, np.cumsum(counts))]
+            block = math.ceil(before[-1] / pieces(before[-1], size))
+            rows.append((size, pieces(asked, size), block, before))
+    return spark.createDataFrame(rows, "size int, parts long, block long, before array<long>")
 
 
 def nearest_in_cells(queries: DataFrame, items: DataFrame) -> DataFrame:
     """The ten most similar items of the cells that each query names: ``FOUND`` and ``rank``.
 
     ``queries`` has ``id, size, vector, cells`` and ``items`` has ``id, size, vector, cell,
-    home``. A cell that many items or queries share is dealt over several tasks.
+    home``. A task compares a block of neighbouring cells with a part of the queries; a query is
+    sent once to each block that holds any of its cells. Large cells span several blocks.
     """
-    cell = ["size", "cell"]
-    asked = queries.select("id", "size", "vector", F.explode("cells").alias("cell"))
-    loads = (items.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-             .join(asked.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts")), cell)
-             .checkpoint())
-
-    def dealt(side: DataFrame, split: str, place: str, copied: str, copy: str) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col(copied) - 1))
-        return (side.join(loads, cell)
-                .select(*side.columns, F.pmod(F.xxhash64("id"), F.col(split)).alias(place),
-                        copies.alias(copy)))
-
-    key = [*cell, "block", "part"]
-    left = dealt(asked, "parts", "part", "blocks", "block").groupBy(*key)
-    right = own_columns(dealt(items, "blocks", "block", "parts", "part")).groupBy(*key)
+    layout = F.broadcast(_layout(queries, items))
+    block = F.col("block")
+
+    def blocks(cell: Column) -> Column:
+        """The blocks that a cell spans; none if it is empty."""
+        first, end = F.get("before", cell), F.get("before", cell + 1)
+        return (F.when(end > first, F.sequence(F.floor(first / block), F.floor((end - 1) / block)))
+                .otherwise(F.array().cast("array<long>")))
+
+    asked = (queries.join(layout, "size")
+             .select("id", "size", "vector", "cells",
+                     F.pmod(F.xxhash64("id"), "parts").alias("part"),
+                     F.explode(F.array_distinct(F.flatten(F.transform("cells", blocks))))
+                     .alias("place")))
+    first, end = F.get("before", F.col("cell")), F.get("before", F.col("cell") + 1)
+    dealt = (items.join(layout, "size")
+             .select("id", "size", "vector", "cell", "home",
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                     F.floor((first + F.pmod(F.xxhash64("id"), end - first)) / block)
+                     .alias("place")))
+    key = ["size", "place", "part"]
     best = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id")
-    return (left.cogroup(right).applyInArrow(_compared, FOUND)
+    return (asked.groupBy(*key).cogroup(own_columns(dealt).groupBy(*key))
+            .applyInArrow(_compared, FOUND)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= NEIGHBOURS))
 
 

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staymart.plans import market_pulse, review_search, similar_items
 from staymart.sources.storage import job_folder
@@ -77,6 +78,24 @@ def test_vector_index_handles_odd_and_hot_vectors(spark, scratch_dir, monkeypatc
     assert len(near) == 10 and all(r["neighbour_id"] % 6 == 4 for r in near)
 
 
+def test_a_vector_is_sent_to_blocks_and_not_to_each_cell(spark, monkeypatch):
+    received = []
+    monkeypatch.setattr(similar_items, "own_columns", lambda df: received.append(df) or df.select(
+        *[F.col(name).alias(name) for name in df.columns]))
+    items = spark.range(2_000).selectExpr(
+        "id", "2 AS size", "array(cos(id), sin(id)) AS vector", "int(id % 50) AS cell",
+        "int(id % 50) AS home")
+    queries = items.withColumn("cells", F.sequence(F.lit(0), F.lit(49))).drop("cell", "home")
+    near = similar_items.nearest_in_cells(queries, items)
+    # All fifty cells fit one block, so neither side needs a second copy of a vector.
+    assert received[0].count() == 2_000
+    assert received[0].select("place", "part").distinct().count() == 1
+    angles = np.arange(2_000)
+    for row in near.where("id % 500 = 0 AND rank = 1").collect():
+        others = np.cos(np.delete(angles, row["id"]) - row["id"])
+        assert row["similarity"] == pytest.approx(others.max(), abs=1e-9)
+
+
 def test_vector_index_of_nothing(spark, scratch_dir):
     empty = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     similar_items.build_index(empty, scratch_dir)
