@@ -14,6 +14,9 @@ copy of their side, so rows that are equal in every column are spread like any o
 follows the two counts, which
 keeps the copies few: one row against a million is split on the side of the million only.
 Every other key is a grid of one cell, so a single join serves them all.
+
+Both joins merge sorted sides, which puts all matches of a left row one after another. A long text
+on the left is thus repeated in adjacent rows, which column files store in little space.
 """
 
 from __future__ import annotations
@@ -64,12 +67,14 @@ def _grid(share: int) -> tuple[Column, Column]:
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
               rows_per_task: int = ROWS_PER_TASK,
-              right_tables: Sequence[DataFrame] = ()) -> DataFrame:
+              right_tables: Sequence[DataFrame] = (), left_stored: bool = False) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, partitioned by its output size.
 
-    ``work`` is a folder for the per-key counts, and for both sides if a key has to be split. If ``right`` is itself an inner join on
-    ``key``, name its ``right_tables``, so that it need not run just to be counted. Both sides must
-    share no column other than ``key``, and give the same rows each time they are read.
+    ``work`` is a folder for the per-key counts, and for both sides if a key has to be split. If
+    ``right`` is itself an inner join on ``key``, name its ``right_tables``, so that it need not run
+    just to be counted. With ``left_stored``, ``left`` only selects columns of a stored table and is
+    not stored again. Both sides must share no column other than ``key``, and give the same rows each
+    time they are read.
     """
     spark = left.sparkSession
     fanout = cut_lineage(spark, key_fanout([left], right_tables or [right], key),
@@ -79,15 +84,16 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / share))
     hot = fanout.where(F.col("output") > share)
     if hot.isEmpty():
-        return left.repartition(parts, key).join(right.repartition(parts, key), key)
+        return left.repartition(parts, key).join(right.repartition(parts, key).hint("merge"), key)
 
     across, down = _grid(share)
     grids = hot.select(key, across.alias("_across"), down.alias("_down"))
 
-    def cells(df: DataFrame, name: str, dealt: str, copied: str) -> DataFrame:
+    def cells(df: DataFrame, name: str, dealt: str, copied: str, kept: bool) -> DataFrame:
         """Rows of one side in the cells where they are needed."""
         # Numbers of stored rows stay the same when a lost task runs again.
-        stored = cut_lineage(spark, df.where(F.col(key).isNotNull()), f"{work}/{name}")
+        rows = df.where(F.col(key).isNotNull())
+        stored = rows if kept else cut_lineage(spark, rows, f"{work}/{name}")
         numbered = stored.withColumn("_number", F.monotonically_increasing_id())
         place = F.pmod("_number", F.coalesce(f"_{dealt}", F.lit(1))).cast("int")
         copies = F.sequence(F.lit(0), F.coalesce(f"_{copied}", F.lit(1)) - 1)
@@ -96,6 +102,7 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
                         F.explode(copies).alias(f"_{copied}"))
                 .repartition(parts, key, "_across", "_down"))
 
-    return (cells(left, "left", "across", "down")
-            .join(cells(right, "right", "down", "across"), [key, "_across", "_down"])
+    return (cells(left, "left", "across", "down", left_stored)
+            .join(cells(right, "right", "down", "across", False).hint("merge"),
+                  [key, "_across", "_down"])
             .drop("_across", "_down"))

@@ -159,12 +159,13 @@ def refresh_incrementally(spark: SparkSession, root: str, namespace: str,
         merged[name] = read_table(spark, f"{path}/{name}")
 
     new_fact = star.fact_rows(fresh, details, f"{path}/staging/fact_join")
-    write_table(new_fact, f"{path}/staging/fact_table")
+    write_table(new_fact, f"{path}/staging/fact_table", **star.FACT_DICTIONARY)
     fresh["fact_table"] = read_table(spark, f"{path}/staging/fact_table")
     kept_fact = (old["fact_table"].join(changed.withColumnRenamed("listing_id", "fact_id"),
                                         "fact_id", "left_anti")
                  .select(*old["fact_table"].columns))
-    write_table(kept_fact.unionByName(fresh["fact_table"]), f"{path}/fact_table")
+    write_table(kept_fact.unionByName(fresh["fact_table"]), f"{path}/fact_table",
+                **star.FACT_DICTIONARY)
     merged["fact_table"] = read_table(spark, f"{path}/fact_table")
     record_version(spark, namespace, version + 1, path)
     return _summary(merged, fresh, version + 1)

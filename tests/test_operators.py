@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 import pytest
@@ -56,6 +57,15 @@ def test_skew_join_spreads_equal_rows(spark, scratch_dir):
     assert len(per_task) >= 20 and max(per_task) <= 6 * 20_000
 
 
+def test_skew_join_does_not_store_a_stored_side_again(spark, scratch_dir):
+    spark.range(3_000).selectExpr("7 AS k", "id AS a").write.parquet(f"{scratch_dir}/stored")
+    stored = spark.read.parquet(f"{scratch_dir}/stored")
+    nights = spark.range(20).selectExpr("7 AS k", "id AS b")
+    joined = skew_join(stored, nights, "k", f"{scratch_dir}/work", 1_000, left_stored=True)
+    assert joined.distinct().count() == joined.count() == 60_000
+    assert not os.path.exists(f"{scratch_dir}/work/left")
+
+
 def test_as_of_lookup_matches_comparing_all_rows(spark):
     rnd = random.Random(6)
     days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(40)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,3 +223,19 @@ def test_publishing_to_the_catalog_replaces_the_earlier_tables(spark, scratch_di
     assert [(r["position"], r["column_name"], r["row_count"], r["non_null"])
             for r in described][:2] == [(1, star.DIM_CALENDAR[0], 0, 0),
                                         (2, star.DIM_CALENDAR[1], 0, 0)]
+
+
+def test_fact_files_hold_each_review_text_once(spark, tmp_path):
+    # Made-up comments of random letters, more than a megabyte of them, on sixty nights each.
+    rnd = random.Random(8)
+    reviews = [review(1, n) | {"comments": rnd.randbytes(500).hex()} for n in range(3000)]
+    root = str(tmp_path / "in")
+    write_extracts(spark, root, {
+        "calendar": [night(1, day) for day in range(60)], "listings": [summary(1)],
+        "listings_details": [detail(1)], "reviews_details": reviews})
+    target = tmp_path / "star"
+    tables = star.publish_star(spark, root, str(target), review_key="listing_id")
+    assert tables["fact_table"].count() == 180_000
+    size = {name: sum(f.stat().st_size for f in (target / name).glob("*.parquet"))
+            for name in ("dimReviews", "fact_table")}
+    assert size["fact_table"] < 1.5 * size["dimReviews"]
