@@ -26,23 +26,27 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.sources.storage import cut_lineage
+from staymart.sources.storage import cut_lineage, read_table
 
 # Output rows one join task should produce.
 ROWS_PER_TASK = 500_000
 # Tasks that one join is dealt over at most; a larger output gives each an equal, larger share.
 MOST_TASKS = 50_000
+# Column of a table that holds a number of rows for each key instead of the rows.
+COUNTED = "_counted_rows"
 
 
 def rows_per_key(tables: Sequence[DataFrame], key: str, name: str) -> DataFrame:
     """Rows that the inner join of ``tables`` has per key, as ``name``, without joining them.
 
-    The tables are counted one by one, and the counts of each key multiplied.
+    The tables are counted one by one, and the counts of each key multiplied. Counts that
+    :func:`joined_rows` gives can stand for a table.
     """
-    counts = [df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(f"_{i}"))
+    counts = [df.where(F.col(key).isNotNull()).groupBy(key)
+              .agg((F.sum(COUNTED) if COUNTED in df.columns else F.count(F.lit(1))).alias(f"_{i}"))
               for i, df in enumerate(tables)]
     rows = reduce(mul, [F.col(f"_{i}") for i in range(len(counts))])
     return reduce(lambda a, b: a.join(b, key), counts).select(key, rows.alias(name))
@@ -57,6 +61,14 @@ def key_fanout(left: Sequence[DataFrame], right: Sequence[DataFrame], key: str)
             .withColumn("output", F.col("left_rows") * F.col("right_rows")))
 
 
+def joined_rows(spark: SparkSession, key: str, work: str) -> DataFrame:
+    """Rows per key that :func:`skew_join` gave when it had ``work`` as its folder.
+
+    They spare a later join of its output the counting.
+    """
+    return read_table(spark, f"{work}/key_fanout").select(key, F.col("output").alias(COUNTED))
+
+
 def _grid(share: int) -> tuple[Column, Column]:
     """Columns and rows of a key's grid, such that no cell is due more than ``share`` rows."""
     left, right = F.col("left_rows"), F.col("right_rows")
@@ -67,26 +79,28 @@ def _grid(share: int) -> tuple[Column, Column]:
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
               rows_per_task: int = ROWS_PER_TASK,
-              right_tables: Sequence[DataFrame] = (), left_stored: bool = False) -> DataFrame:
+              right_tables: Sequence[DataFrame] = (), left_stored: bool = False,
+              left_tables: Sequence[DataFrame] = ()) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, partitioned by its output size.
 
-    ``work`` is a folder for the per-key counts, and for both sides if a key has to be split. If
-    ``right`` is itself an inner join on ``key``, name its ``right_tables``, so that it need not run
-    just to be counted. With ``left_stored``, ``left`` only selects columns of a stored table and is
-    not stored again. Both sides must share no column other than ``key``, and give the same rows each
-    time they are read.
+    ``work`` is a folder for the per-key counts, and for both sides if a key has to be split. If a
+    side is itself an inner join on ``key``, name its tables as ``left_tables`` or ``right_tables``,
+    so that it need not run just to be counted. With ``left_stored``, ``left`` only selects columns
+    of a stored table and is not stored again. Both sides must share no column other than ``key``,
+    and give the same rows each time they are read.
     """
     spark = left.sparkSession
-    fanout = cut_lineage(spark, key_fanout([left], right_tables or [right], key),
+    fanout = cut_lineage(spark, key_fanout(left_tables or [left], right_tables or [right], key),
                          f"{work}/key_fanout")
-    total = fanout.agg(F.sum("output")).first()[0] or 0
+    total, largest = fanout.agg(F.coalesce(F.sum("output"), F.lit(0)),
+                                F.coalesce(F.max("output"), F.lit(0))).first()
     share = max(rows_per_task, math.ceil(total / MOST_TASKS))
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / share))
-    hot = fanout.where(F.col("output") > share)
-    if hot.isEmpty():
+    if largest <= share:
         return left.repartition(parts, key).join(right.repartition(parts, key).hint("merge"), key)
 
     across, down = _grid(share)
+    hot = fanout.where(F.col("output") > share)
     grids = hot.select(key, across.alias("_across"), down.alias("_down"))
 
     def cells(df: DataFrame, name: str, dealt: str, copied: str, kept: bool) -> DataFrame:

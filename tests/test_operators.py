@@ -17,7 +17,7 @@ from staymart.operators.components import connected_components, smallest_reachab
 from staymart.operators.density import density_clusters
 from staymart.operators.proximity import pairs_within
 from staymart.operators.runs import date_runs
-from staymart.operators.skew import rows_per_key, skew_join
+from staymart.operators.skew import joined_rows, rows_per_key, skew_join
 from staymart.plans.listing_reports import same_name_pairs
 
 
@@ -66,6 +66,25 @@ def test_skew_join_does_not_store_a_stored_side_again(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/work/left")
 
 
+def test_a_later_join_takes_over_the_counts_of_an_earlier_one(spark, scratch_dir):
+    def table(keys, column):
+        return spark.createDataFrame([(k, i) for i, k in enumerate(keys)], f"k int, {column} int")
+
+    texts, listings = table([1, 1, 1, 2, 4, None], "a"), table([1, 1, 2, 3, None], "b")
+    nights = table([1] * 40 + [2, 3, None], "c")
+    skew_join(texts, listings, "k", f"{scratch_dir}/first").write.parquet(f"{scratch_dir}/joined")
+    joined = spark.read.parquet(f"{scratch_dir}/joined")
+    counted = joined_rows(spark, "k", f"{scratch_dir}/first")
+    plain = sorted(map(tuple, joined.join(nights, "k").collect()))
+    for rows_per_task in (50, 10**9):
+        work = f"{scratch_dir}/{rows_per_task}"
+        both = skew_join(joined, nights, "k", work, rows_per_task, left_tables=[counted])
+        assert sorted(map(tuple, both.collect())) == plain
+        rows = joined_rows(spark, "k", work)
+        assert sorted(map(tuple, rows.collect())) == [(1, 240), (2, 1)]
+    assert not set(joined.inputFiles()) & set(rows_per_key([counted], "k", "rows").inputFiles())
+
+
 def test_as_of_lookup_matches_comparing_all_rows(spark):
     rnd = random.Random(6)
     days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(40)]
