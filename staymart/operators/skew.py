Guest overlap: size listings before they are paired

Symptom: guests_also_stayed shuffled all counted pairs of listings twice more, only to look up how many guests each listing has, and sent both copies of the stays through a shuffle to find the few busiest guests.
Evidence: On ten times the sf0.1 reviews (0.06 GB) it wrote 121.6 MB of shuffle data, with 16 exchanges in its plans.
Fix: Guest numbers join the stays, before pairs are formed. The split of busy keys is sent to each executor: by its definition it has under 50,000 rows at any data size. Stays are stored once for both sides of the join instead of once more for each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 545 s, shuffle 1.53 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 2310 -> 1818 s, shuffle 10.04 -> 8.27 GB, spill 0.95 -> 0.00 GB, read 2.25 -> 1.96 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 1378 -> 638 MB; with hot keys, at 1 GB of input CPU 582 -> 534 s, shuffle 1.26 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -80,14 +80,14 @@ def _grid(share: int) -> tuple[Column, Column]:
 def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
               rows_per_task: int = ROWS_PER_TASK,
               right_tables: Sequence[DataFrame] = (), left_stored: bool = False,
-              left_tables: Sequence[DataFrame] = ()) -> DataFrame:
+              left_tables: Sequence[DataFrame] = (), right_stored: bool = False) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, partitioned by its output size.
 
     ``work`` is a folder for the per-key counts, and for both sides if a key has to be split. If a
     side is itself an inner join on ``key``, name its tables as ``left_tables`` or ``right_tables``,
-    so that it need not run just to be counted. With ``left_stored``, ``left`` only selects columns
-    of a stored table and is not stored again. Both sides must share no column other than ``key``,
-    and give the same rows each time they are read.
+    so that it need not run just to be counted. With ``left_stored`` or ``right_stored``, that side
+    only selects columns of a stored table and is not stored again. Both sides must share no column
+    other than ``key``, and give the same rows each time they are read.
     """
     spark = left.sparkSession
     fanout = cut_lineage(spark, key_fanout(left_tables or [left], right_tables or [right], key),
@@ -101,7 +101,8 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
 
     across, down = _grid(share)
     hot = fanout.where(F.col("output") > share)
-    grids = hot.select(key, across.alias("_across"), down.alias("_down"))
+    # Each of these keys has more than a share of the output, so there are under MOST_TASKS of them.
+    grids = F.broadcast(hot.select(key, across.alias("_across"), down.alias("_down")))
 
     def cells(df: DataFrame, name: str, dealt: str, copied: str, kept: bool) -> DataFrame:
         """Rows of one side in the cells where they are needed."""
@@ -117,6 +118,6 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
                 .repartition(parts, key, "_across", "_down"))
 
     return (cells(left, "left", "across", "down", left_stored)
-            .join(cells(right, "right", "down", "across", False).hint("merge"),
+            .join(cells(right, "right", "down", "across", right_stored).hint("merge"),
                   [key, "_across", "_down"])
             .drop("_across", "_down"))

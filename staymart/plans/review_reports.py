@@ -348,14 +348,18 @@ def guests_also_stayed(spark: SparkSession, root: str) -> DataFrame:
     stays = cut_lineage(
         spark, read_extract(spark, root, "reviews_details").select("reviewer_id", "listing_id")
         .dropna().distinct(), f"{work}/stays")
-    sizes = stays.groupBy("listing_id").agg(F.count(F.lit(1)).alias("guests"))
-    first, second = (stays.select("reviewer_id", F.col("listing_id").alias(name))
-                     for name in ("a", "b"))
-    shared = (skew_join(first, second, "reviewer_id", work).where(F.col("a") < F.col("b"))
-              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_guests")))
-    either = F.col("a_guests") + F.col("b_guests") - F.col("shared_guests")
-    scored = (shared.join(sizes.toDF("a", "a_guests"), "a").join(sizes.toDF("b", "b_guests"), "b")
-              .withColumn("similarity", F.col("shared_guests") / either))
+    sizes = cut_lineage(spark, stays.groupBy("listing_id").agg(F.count(F.lit(1)).alias("guests")),
+                        f"{work}/sizes")
+    # Sizes join the stays, since the pairs of listings can be many more.
+    sized = cut_lineage(spark, stays.join(sizes, "listing_id"), f"{work}/sized_stays")
+    first, second = (sized.select("reviewer_id", F.col("listing_id").alias(name),
+                                  F.col("guests").alias(f"{name}_guests")) for name in ("a", "b"))
+    pairs = skew_join(first, second, "reviewer_id", work, left_stored=True, right_stored=True)
+    shared = (pairs.where(F.col("a") < F.col("b"))
+              .groupBy("a", "b", (F.col("a_guests") + F.col("b_guests")).alias("guests"))
+              .agg(F.count(F.lit(1)).alias("shared_guests")))
+    scored = shared.withColumn(
+        "similarity", F.col("shared_guests") / (F.col("guests") - F.col("shared_guests")))
     both_ways = scored.select(
         F.explode(F.array(F.struct(F.col("a").alias("listing_id"), F.col("b").alias("recommended_id")),
                           F.struct(F.col("b").alias("listing_id"), F.col("a").alias("recommended_id"))))

@@ -66,6 +66,15 @@ def test_skew_join_does_not_store_a_stored_side_again(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/work/left")
 
 
+def test_skew_join_of_a_stored_table_with_itself_stores_neither_side(spark, scratch_dir):
+    spark.range(90).selectExpr("id % 2 AS k", "id").write.parquet(f"{scratch_dir}/stored")
+    stored = spark.read.parquet(f"{scratch_dir}/stored")
+    joined = skew_join(stored.toDF("k", "a"), stored.toDF("k", "b"), "k", f"{scratch_dir}/work", 100,
+                       left_stored=True, right_stored=True)
+    assert joined.distinct().count() == joined.count() == 2 * 45 * 45
+    assert os.listdir(f"{scratch_dir}/work") == ["key_fanout"]
+
+
 def test_a_later_join_takes_over_the_counts_of_an_earlier_one(spark, scratch_dir):
     def table(keys, column):
         return spark.createDataFrame([(k, i) for i, k in enumerate(keys)], f"k int, {column} int")

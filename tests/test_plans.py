@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from staymart.plans import calendar_reports, cleaning, listing_reports
+from staymart.plans import calendar_reports, cleaning, listing_reports, review_reports
 from tests.conftest import data_dir
 
 
@@ -39,6 +39,18 @@ def test_share_totals_are_scalar_subqueries(spark, capsys):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_pairs_of_listings_are_not_shuffled_again_for_their_sizes(spark, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = plan_text(review_reports.guests_also_stayed(spark, data_dir("sf0.01")), capsys)
+    finally:
+        spark.conf.set(threshold, before)
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+    assert len(keys) == 4 and not {"a", "b"} & set(keys)
+
+
 def test_recommended_settings_are_valid_for_a_session():
     from staymart import settings
     conf = settings.recommended(shuffle_partitions=64)
