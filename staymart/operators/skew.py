@@ -15,6 +15,9 @@ follows the two counts, which
 keeps the copies few: one row against a million is split on the side of the million only.
 Every other key is a grid of one cell, so a single join serves them all.
 
+The counts also tell which keys both sides have. While these are few enough to be sent to every
+executor, rows without a partner are dropped before the shuffle.
+
 Both joins merge sorted sides, which puts all matches of a left row one after another. A long text
 on the left is thus repeated in adjacent rows, which column files store in little space.
 """
@@ -35,6 +38,8 @@ from staymart.sources.storage import cut_lineage, read_table
 ROWS_PER_TASK = 500_000
 # Tasks that one join is dealt over at most; a larger output gives each an equal, larger share.
 MOST_TASKS = 50_000
+# Keys that are sent to every executor at most: a few MB, however large the tables are.
+MOST_SENT = 100_000
 # Column of a table that holds a number of rows for each key instead of the rows.
 COUNTED = "_counted_rows"
 
@@ -92,10 +97,15 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, work: str,
     spark = left.sparkSession
     fanout = cut_lineage(spark, key_fanout(left_tables or [left], right_tables or [right], key),
                          f"{work}/key_fanout")
-    total, largest = fanout.agg(F.coalesce(F.sum("output"), F.lit(0)),
-                                F.coalesce(F.max("output"), F.lit(0))).first()
+    total, largest, keys = fanout.agg(F.coalesce(F.sum("output"), F.lit(0)),
+                                      F.coalesce(F.max("output"), F.lit(0)),
+                                      F.count(F.lit(1))).first()
     share = max(rows_per_task, math.ceil(total / MOST_TASKS))
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(total / share))
+    if keys <= MOST_SENT:
+        matched = F.broadcast(fanout.select(key))
+        left, right = (df.join(matched, key, "left_semi").select(df.columns)
+                       for df in (left, right))
     if largest <= share:
         return left.repartition(parts, key).join(right.repartition(parts, key).hint("merge"), key)
 

@@ -75,6 +75,17 @@ def test_skew_join_of_a_stored_table_with_itself_stores_neither_side(spark, scra
     assert os.listdir(f"{scratch_dir}/work") == ["key_fanout"]
 
 
+def test_skew_join_drops_rows_without_a_partner_before_it_deals_them(spark, scratch_dir):
+    left = spark.createDataFrame([(k, i) for i, k in enumerate([7] * 30 + [1, 2, None])],
+                                 "k int, a int")
+    right = spark.createDataFrame([(k, i) for i, k in enumerate([7] * 20 + [2, 2, 3, 4, None])],
+                                  "k int, b int")
+    joined = skew_join(left, right, "k", scratch_dir, rows_per_task=100)
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
+    assert spark.read.parquet(f"{scratch_dir}/left").count() == 31
+    assert spark.read.parquet(f"{scratch_dir}/right").count() == 22
+
+
 def test_a_later_join_takes_over_the_counts_of_an_earlier_one(spark, scratch_dir):
     def table(keys, column):
         return spark.createDataFrame([(k, i) for i, k in enumerate(keys)], f"k int, {column} int")
